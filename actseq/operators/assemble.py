@@ -6,7 +6,7 @@ their real length rather than K-element arrays.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from actseq.functions.sequences import padded_sequences, real_length
@@ -99,3 +99,41 @@ def from_compact(compact: DataFrame, max_actions: int = DEFAULT_MAX_ACTIONS) ->
             "action_types"
         ),
     )
+
+
+def delta_encode(anchors: DataFrame, histories: DataFrame) -> DataFrame:
+    """Per anchor, only the history entries dated on or after the customer's previous anchor day.
+
+    ``histories`` carries ``recent_actions`` with ``timestamp``. The previous
+    anchor day comes from a window over each customer's anchor days, which
+    are bounded by the calendar. Anchors without history get empty deltas.
+    """
+    prev = F.lag("dt").over(Window.partitionBy("customer_id").orderBy("dt"))
+    with_prev = anchors.select("customer_id", "dt").withColumn("prev_dt", prev)
+    joined = with_prev.join(histories, ["customer_id", "dt"], "left")
+    since = F.col("prev_dt").cast("date").cast("timestamp_ntz")
+    entries = F.filter(
+        F.coalesce(
+            F.col("recent_actions"), F.array().cast(histories.schema["recent_actions"].dataType)
+        ),
+        lambda e: since.isNull() | (e["timestamp"] >= since),
+    )
+    return joined.select(
+        "customer_id",
+        "dt",
+        "prev_dt",
+        entries["timestamp"].alias("delta_times"),
+        entries["item_id"].alias("delta_items"),
+        entries["action_type"].alias("delta_types"),
+    )
+
+
+def delta_entries(deltas: DataFrame) -> DataFrame:
+    """Explode delta-encoded histories back into action rows (customer, time, type, item)."""
+    entry = F.arrays_zip("delta_times", "delta_items", "delta_types")
+    return deltas.select("customer_id", F.explode(entry).alias("e")).select(
+        "customer_id",
+        F.col("e.delta_times").alias("timestamp"),
+        F.col("e.delta_types").alias("action_type"),
+        F.col("e.delta_items").alias("item_id"),
+    )

@@ -206,34 +206,59 @@ def recent_history(
 # Point-in-time histories
 
 
-def _positions(actions: DataFrame, customers: DataFrame, max_actions: int, salts: int):
-    """Kept actions numbered per customer from the oldest, and the per-day calendar.
+def _calendar_cum(daily: DataFrame) -> DataFrame:
+    """Add ``cum``, the running count of actions up to and including each day."""
+    w_cum = Window.partitionBy("customer_id").orderBy("day").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return daily.withColumn("cum", F.sum("n").over(w_cum))
 
-    Returns ``(numbered, calendar)``: ``numbered`` has ``pos``; ``calendar`` has one
-    row per (customer, day) with ``cum``, the kept actions up to and including that
-    day. Only customers in ``customers`` are numbered.
+
+def history_index(
+    actions: DataFrame,
+    customers: DataFrame | None,
+    max_actions: int = DEFAULT_MAX_ACTIONS,
+    salts: int = 1,
+) -> tuple[DataFrame, DataFrame]:
+    """The action side of point-in-time lookups, independent of any anchor day.
+
+    Returns ``(calendar, blocks)``. ``calendar`` has one row per (customer, day)
+    with ``cum``, the kept actions up to and including that day. ``blocks`` has
+    one row per (customer, block) with ``entries``, the kept actions numbered
+    ``(block-1)K+1 .. (block+1)K`` sorted by ``pos``. Only customers in
+    ``customers`` are indexed, all of them when it is ``None``. Both tables can
+    be written once and reused by many anchor batches.
     """
+    K = max_actions
     kept = _day_limited(
-        actions.select("customer_id", "timestamp", "action_type", "item_id"), max_actions, salts
+        actions.select("customer_id", "timestamp", "action_type", "item_id"), K, salts
     )
     daily = kept.groupBy("customer_id", "day").agg(F.count(F.lit(1)).alias("n"))
-    daily = daily.join(customers, "customer_id", "left_semi")
-    w_cum = Window.partitionBy("customer_id").orderBy("day").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    calendar = daily.withColumn("cum", F.sum("n").over(w_cum))
+    if customers is not None:
+        daily = daily.join(customers, "customer_id", "left_semi")
+    calendar = _calendar_cum(daily)
     numbered = kept.join(
-        calendar.select("customer_id", "day", "n", "cum"), ["customer_id", "day"]
+        calendar.select("customer_id", "day", "cum"), ["customer_id", "day"]
     ).withColumn("pos", F.col("cum") - F.col("r") + 1)
-    return numbered, calendar
+    block = F.floor((F.col("pos") - 1) / K)
+    entry = F.struct("pos", "timestamp", "action_type", "item_id").alias("e")
+    blocks = (
+        numbered.select("customer_id", F.explode(F.array(block, block + 1)).alias("block"), entry)
+        .groupBy("customer_id", "block")
+        .agg(F.sort_array(F.collect_list("e")).alias("entries"))
+    )
+    return calendar.select("customer_id", "day", "cum"), blocks
 
 
-def _anchor_bounds(anchors: DataFrame, calendar: DataFrame, lookback_days: int) -> DataFrame:
-    """Per anchor: ``hi`` kept actions before its day, ``lo`` before its lookback bound.
+def anchor_bounds(
+    anchors: DataFrame, calendar: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS
+) -> DataFrame:
+    """Per anchor: ``hi`` actions before its day, ``lo`` before its lookback bound, ``total``.
 
     An as-of lookup done as one ordered pass per customer over the union of the
     calendar and two probe rows per anchor; probes sort before calendar rows of
-    the same day, so they see only earlier days.
+    the same day, so they see only earlier days. The pass per customer covers
+    calendar days and anchor days only, never individual actions.
     """
     a_day = F.to_date("dt")
 
@@ -257,51 +282,42 @@ def _anchor_bounds(anchors: DataFrame, calendar: DataFrame, lookback_days: int)
         F.lit(None).cast("string").alias("dt"),
         F.lit(None).cast("string").alias("side"),
     )
-    w = Window.partitionBy("customer_id").orderBy("key", "kind").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    w = Window.partitionBy("customer_id").orderBy("key", "kind")
     probed = (
         hi.unionByName(lo)
         .unionByName(cal)
-        .withColumn("prior", F.last("cum", ignorenulls=True).over(w))
+        .withColumn(
+            "prior",
+            F.last("cum", ignorenulls=True).over(
+                w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            ),
+        )
+        .withColumn(
+            "total",
+            F.max("cum").over(Window.partitionBy("customer_id")),
+        )
         .filter(F.col("kind") == 0)
     )
+    zero = F.lit(0).cast("bigint")
     return probed.groupBy("customer_id", "dt").agg(
-        F.coalesce(F.max(F.when(F.col("side") == "hi", F.col("prior"))), F.lit(0)).alias("hi"),
-        F.coalesce(F.max(F.when(F.col("side") == "lo", F.col("prior"))), F.lit(0)).alias("lo"),
+        F.coalesce(F.max(F.when(F.col("side") == "hi", F.col("prior"))), zero).alias("hi"),
+        F.coalesce(F.max(F.when(F.col("side") == "lo", F.col("prior"))), zero).alias("lo"),
+        F.coalesce(F.max("total"), zero).alias("total"),
     )
 
 
-def point_in_time_history(
-    actions: DataFrame,
+def histories_from_index(
     anchors: DataFrame,
+    calendar: DataFrame,
+    blocks: DataFrame,
     max_actions: int = DEFAULT_MAX_ACTIONS,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
-    salts: int = 1,
     with_times: bool = False,
 ) -> DataFrame:
-    """Per anchor, the K newest actions in ``[midnight(dt) - L days, midnight(dt))``.
-
-    ``actions`` needs ``customer_id, item_id, timestamp, action_type``; ``anchors``
-    needs distinct ``customer_id, dt``. Returns ``customer_id, dt, recent_actions``
-    (newest first, unpadded) for anchors with at least one action in their
-    window; ``with_times`` adds each entry's ``timestamp``.
-    """
+    """Look anchors up in a ``history_index``; one row per anchor with history."""
     K = max_actions
-    anchors = anchors.select("customer_id", "dt")
-    customers = anchors.select("customer_id").distinct()
-    numbered, calendar = _positions(actions, customers, K, salts)
-
-    block = F.floor((F.col("pos") - 1) / K)
-    entry = F.struct("pos", "timestamp", "action_type", "item_id").alias("e")
-    blocks = (
-        numbered.select("customer_id", F.explode(F.array(block, block + 1)).alias("block"), entry)
-        .groupBy("customer_id", "block")
-        .agg(F.sort_array(F.collect_list("e")).alias("entries"))
-    )
-
     bounds = (
-        _anchor_bounds(anchors, calendar, lookback_days)
+        anchor_bounds(anchors.select("customer_id", "dt"), calendar, lookback_days)
         .filter(F.col("hi") > F.col("lo"))
         .withColumn("start", F.greatest(F.col("lo"), F.col("hi") - K))
         .withColumn("block", F.floor((F.col("hi") - 1) / K))
@@ -318,3 +334,52 @@ def point_in_time_history(
     return joined.select(
         "customer_id", "dt", to_history_pairs(picked, with_time=with_times).alias("recent_actions")
     )
+
+
+def point_in_time_history(
+    actions: DataFrame,
+    anchors: DataFrame,
+    max_actions: int = DEFAULT_MAX_ACTIONS,
+    lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+    salts: int = 1,
+    with_times: bool = False,
+) -> DataFrame:
+    """Per anchor, the K newest actions in ``[midnight(dt) - L days, midnight(dt))``.
+
+    ``actions`` needs ``customer_id, item_id, timestamp, action_type``; ``anchors``
+    needs distinct ``customer_id, dt``. Returns ``customer_id, dt, recent_actions``
+    (newest first, unpadded) for anchors with at least one action in their
+    window; ``with_times`` adds each entry's ``timestamp``.
+    """
+    anchors = anchors.select("customer_id", "dt")
+    customers = anchors.select("customer_id").distinct()
+    calendar, blocks = history_index(actions, customers, max_actions, salts)
+    return histories_from_index(
+        anchors, calendar, blocks, max_actions, lookback_days, with_times
+    )
+
+
+def window_counts(
+    actions: DataFrame, anchors: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS
+) -> DataFrame:
+    """Exact action counts per anchor, without pairing anchors with actions.
+
+    Returns ``customer_id, dt`` with ``in_window`` (actions in
+    ``[midnight(dt) - L, midnight(dt))``), ``at_or_after`` (actions at or after
+    midnight of dt) and ``total``. Counts come from daily totals and the same
+    as-of pass as the histories.
+    """
+    daily = (
+        actions.withColumn("day", F.to_date("timestamp"))
+        .groupBy("customer_id", "day")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(anchors.select("customer_id").distinct(), "customer_id", "left_semi")
+    )
+    bounds = anchor_bounds(anchors.select("customer_id", "dt"), _calendar_cum(daily), lookback_days)
+    return bounds.select(
+        "customer_id",
+        "dt",
+        (F.col("hi") - F.col("lo")).alias("in_window"),
+        (F.col("total") - F.col("hi")).alias("at_or_after"),
+        "total",
+    )

@@ -90,3 +90,32 @@ TRAINING_COLUMNS = [
     "action_items",
     "action_types",
 ]
+
+TRAINING_SCHEMA = T.StructType(
+    [
+        T.StructField("dt", T.StringType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("ranking_id", T.StringType()),
+        T.StructField("impression_item", T.LongType()),
+        T.StructField("is_order", T.IntegerType()),
+        T.StructField("action_items", T.ArrayType(T.LongType())),
+        T.StructField("action_types", T.ArrayType(T.IntegerType())),
+    ]
+)
+
+ACTION_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("item_id", T.LongType()),
+        T.StructField("timestamp", T.TimestampNTZType()),
+        T.StructField("dt", T.StringType()),
+        T.StructField("action_type", T.IntegerType()),
+    ]
+)
+
+HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("recent_actions", T.ArrayType(HISTORY_ENTRY)),
+    ]
+)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from actseq import schemas as S
-from actseq.functions.time import parse_datetime_text
+from actseq.functions.time import DAY_TEXT_PATTERN, parse_datetime_text
 
 
 class MissingColumnError(ValueError):
@@ -128,7 +128,7 @@ def day_range_filter(table: str, first_day: str, last_day: str) -> Column:
     filter, or as a partition filter when the table is stored by day.
     """
     part = F.col(S.PARTITION_DAY[table]).cast("string")
-    return (part >= F.lit(first_day)) & (part <= F.lit(last_day))
+    return (part >= F.lit(first_day)) & (part <= F.lit(last_day)) & part.rlike(DAY_TEXT_PATTERN)
 
 
 def shift_day(day: str, days: int) -> str:

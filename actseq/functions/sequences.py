@@ -55,5 +55,16 @@ def padded_sequences(history: Column, max_len: int) -> tuple[Column, Column]:
 
 
 def real_length(types: Column) -> Column:
-    """Count of real entries in a padded type array: only type 0 marks padding."""
+    """Count of real entries in a padded type array: only type 0 marks padding.
+
+    Real entries have types 1 to 3 and padding is a suffix, so the count is the
+    position of the first 0 minus one, found by a native search instead of a
+    lambda over all K elements. ``training_set_validation`` checks the suffix.
+    """
+    first_pad = F.array_position(types, 0)
+    return F.when(first_pad == 0, F.size(types)).otherwise(first_pad - 1).cast("int")
+
+
+def nonzero_count(types: Column) -> Column:
+    """Count of non-zero entries anywhere in a type array (no layout assumed)."""
     return F.size(F.filter(types, lambda t: t != 0)).cast("int")

@@ -1,7 +1,7 @@
 """Attaching histories to shown items and shaping the training rows.
 
-Padding happens last, after every shuffle, so exchanges carry histories of
-their real length rather than K-element arrays.
+Histories are padded once per anchor (or per customer) before they are joined
+to the shown items, so each K-element array is built once and then copied.
 """
 
 from __future__ import annotations
@@ -28,23 +28,36 @@ def attach_history(items: DataFrame, history: DataFrame, on: list[str]) -> DataF
     return items.join(history, on=on, how="left")
 
 
+def pad_history(history: DataFrame, max_actions: int = DEFAULT_MAX_ACTIONS) -> DataFrame:
+    """Replace ``recent_actions`` by its two aligned arrays, zero-padded to ``max_actions``.
+
+    Padding once per history (one row per anchor or customer) and then
+    joining copies finished arrays into every shown item, instead of building
+    them again for each item row; the zero runs compress well in shuffle blocks.
+    """
+    items, types = padded_sequences(F.col("recent_actions"), max_actions)
+    keys = [c for c in history.columns if c != "recent_actions"]
+    return history.select(*keys, items.alias("action_items"), types.alias("action_types"))
+
+
 def training_rows(
     joined: DataFrame,
     max_actions: int = DEFAULT_MAX_ACTIONS,
     cold_start: str = "zeros",
     label_type: str = "int",
 ) -> DataFrame:
-    """Shape item rows carrying ``recent_actions`` into the training columns.
+    """Shape shown items joined to padded histories into the training columns.
 
-    ``cold_start="zeros"`` gives K zeros to items without history; ``"null"`` keeps
-    null arrays. ``label_type="int"`` encodes the label 1/0; ``"boolean"`` keeps it.
+    ``joined`` carries ``action_items`` and ``action_types`` from ``pad_history``,
+    null where the item found no history. ``cold_start="zeros"`` gives those
+    items K zeros; ``"null"`` keeps null arrays. ``label_type="int"`` encodes
+    the label 1/0; ``"boolean"`` keeps it.
     """
-    items, types = padded_sequences(F.col("recent_actions"), max_actions)
-    if cold_start == "null":
-        missing = F.col("recent_actions").isNull()
-        items = F.when(~missing, items)
-        types = F.when(~missing, types)
-    elif cold_start != "zeros":
+    items, types = F.col("action_items"), F.col("action_types")
+    if cold_start == "zeros":
+        items = F.coalesce(items, F.array_repeat(F.lit(0).cast("bigint"), max_actions))
+        types = F.coalesce(types, F.array_repeat(F.lit(0).cast("int"), max_actions))
+    elif cold_start != "null":
         raise ValueError(f"cold_start must be 'zeros' or 'null', got {cold_start!r}")
     if label_type == "int":
         label = encode_label(F.col("is_order"))

@@ -80,7 +80,9 @@ def _day_limited(actions: DataFrame, max_actions: int, salts: int) -> DataFrame:
     customer-day holding a large share of all rows is spread over many tasks
     before the final per-day ranking sees at most ``salts * K`` rows.
     """
-    a = actions.withColumn("day", F.to_date("timestamp"))
+    # Stated explicitly so that every consumer of these rows plans the same
+    # subtree and the shuffle below is computed once and reused.
+    a = actions.withColumn("day", F.to_date("timestamp")).filter(F.col("day").isNotNull())
     if salts > 1:
         w_salt = Window.partitionBy("customer_id", "day", salt_column(salts)).orderBy(
             *recency_order()
@@ -206,12 +208,24 @@ def recent_history(
 # Point-in-time histories
 
 
-def _calendar_cum(daily: DataFrame) -> DataFrame:
-    """Add ``cum``, the running count of actions up to and including each day."""
+def _calendar_cum(daily: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """Add ``cum``, the running count of actions up to and including each day.
+
+    With ``customers``, only those customers are kept. The filter refers to
+    ``cum`` so that the optimizer keeps it above the running sum, where each
+    customer has one row per day; pushed further down it would meet the action
+    rows and, without a broadcast, shuffle them by customer alone.
+    """
     w_cum = Window.partitionBy("customer_id").orderBy("day").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    return daily.withColumn("cum", F.sum("n").over(w_cum))
+    calendar = daily.withColumn("cum", F.sum("n").over(w_cum))
+    if customers is None:
+        return calendar
+    keep = customers.select(F.col("customer_id").alias("_c"))
+    return calendar.join(
+        keep, (calendar["customer_id"] == keep["_c"]) & (calendar["cum"] > 0), "left_semi"
+    )
 
 
 def history_index(
@@ -234,9 +248,7 @@ def history_index(
         actions.select("customer_id", "timestamp", "action_type", "item_id"), K, salts
     )
     daily = kept.groupBy("customer_id", "day").agg(F.count(F.lit(1)).alias("n"))
-    if customers is not None:
-        daily = daily.join(customers, "customer_id", "left_semi")
-    calendar = _calendar_cum(daily)
+    calendar = _calendar_cum(daily, customers)
     numbered = kept.join(
         calendar.select("customer_id", "day", "cum"), ["customer_id", "day"]
     ).withColumn("pos", F.col("cum") - F.col("r") + 1)
@@ -373,9 +385,9 @@ def window_counts(
         actions.withColumn("day", F.to_date("timestamp"))
         .groupBy("customer_id", "day")
         .agg(F.count(F.lit(1)).alias("n"))
-        .join(anchors.select("customer_id").distinct(), "customer_id", "left_semi")
     )
-    bounds = anchor_bounds(anchors.select("customer_id", "dt"), _calendar_cum(daily), lookback_days)
+    calendar = _calendar_cum(daily, anchors.select("customer_id").distinct())
+    bounds = anchor_bounds(anchors.select("customer_id", "dt"), calendar, lookback_days)
     return bounds.select(
         "customer_id",
         "dt",

@@ -272,7 +272,9 @@ def delta_history_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     anchors = I.anchor_keys(raw.impressions)
     deltas = M.delta_encode(anchors, anchor_histories(raw, K, L, with_times=True))
     rebuilt = H.point_in_time_history(M.delta_entries(deltas), anchors, K, L)
-    joined = M.attach_history(I.flatten_impressions(raw.impressions), rebuilt, ["customer_id", "dt"])
+    joined = M.attach_history(
+        I.flatten_impressions(raw.impressions), M.pad_history(rebuilt, K), ["customer_id", "dt"]
+    )
     return M.training_rows(joined, K)
 
 

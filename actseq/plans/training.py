@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 
 from actseq.operators.actions import ACTION_LOG_SQL, unify_actions
-from actseq.operators.assemble import attach_history, training_rows
+from actseq.operators.assemble import attach_history, pad_history, training_rows
 from actseq.operators.history import point_in_time_history, recent_history
 from actseq.operators.impressions import anchor_keys, flatten_impressions
 from actseq.schemas import DEFAULT_LOOKBACK_DAYS, DEFAULT_MAX_ACTIONS
@@ -46,7 +46,8 @@ def build_training_set(
     """
     history = anchor_histories(raw, max_actions, lookback_days, salts, observation=observation)
     items = flatten_impressions(raw.impressions)
-    return training_rows(attach_history(items, history, ["customer_id", "dt"]), max_actions)
+    padded = pad_history(history, max_actions)
+    return training_rows(attach_history(items, padded, ["customer_id", "dt"]), max_actions)
 
 
 def build_snapshot_training_set(
@@ -64,7 +65,7 @@ def build_snapshot_training_set(
     history = recent_history(actions, day, max_actions, lookback_days, strict, salts)
     items = flatten_impressions(raw.impressions)
     return training_rows(
-        attach_history(items, history, ["customer_id"]),
+        attach_history(items, pad_history(history, max_actions), ["customer_id"]),
         max_actions,
         cold_start=cold_start,
         label_type=label_type,

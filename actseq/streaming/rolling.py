@@ -121,7 +121,7 @@ def roll_history_state(
     if todo:
         stage_arrivals(unify_actions(*raw.actions()), arrivals)
     staged = set(_staged_days(spark, arrivals)) if todo else set()
-    previous = spark.read.parquet(_version(state_path, last)) if last else None
+    previous = spark.read.schema(_ARRIVAL_SCHEMA).parquet(_version(state_path, last)) if last else None
     written_now: list[str] = []
     for i, day in enumerate(todo):
         if stop_after_days is not None and i >= stop_after_days:
@@ -137,7 +137,7 @@ def roll_history_state(
             path, fs = _fs(spark, _version(state_path, written_now[-1]))
             fs.delete(path, True)
         written_now.append(day)
-        previous = spark.read.parquet(_version(state_path, day))
+        previous = spark.read.schema(_ARRIVAL_SCHEMA).parquet(_version(state_path, day))
         last = day
     if last is None:
         return None

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from actseq import schemas as S
 from actseq.operators.actions import unify_actions
 from actseq.operators.history import collect_history, top_k_actions
+from actseq.session import new_run_folder
 from actseq.sources.raw import RawTables, shift_day
 
 STATE_COLUMNS = ["customer_id", "timestamp", "action_type", "item_id"]
@@ -70,6 +71,10 @@ def _arrivals(spark: SparkSession, folder: str, day: str) -> DataFrame:
     return spark.read.schema(_ARRIVAL_SCHEMA).parquet(f"{folder}/dt={day}")
 
 
+def _midnight(day: str):
+    return F.lit(day).cast("date").cast("timestamp_ntz")
+
+
 def merge_day(
     previous: DataFrame | None,
     new_actions: DataFrame,
@@ -77,17 +82,20 @@ def merge_day(
     max_actions: int = S.DEFAULT_MAX_ACTIONS,
     lookback_days: int = S.DEFAULT_LOOKBACK_DAYS,
 ) -> DataFrame:
-    """State entries after merging partition ``day`` into ``previous``."""
+    """State entries after merging partition ``day`` into ``previous``.
+
+    One shuffle by customer: the previous entries and the day's arrivals are
+    ranked together, expired entries are dropped, the K newest in the window
+    are kept, and future-dated entries wait for their day.
+    """
     cand = new_actions.select(*STATE_COLUMNS)
     if previous is not None:
         cand = previous.select(*STATE_COLUMNS).unionByName(cand)
     next_day = shift_day(day, 1)
-    lo = F.lit(shift_day(next_day, -lookback_days)).cast("date").cast("timestamp_ntz")
-    hi = F.lit(next_day).cast("date").cast("timestamp_ntz")
+    lo, hi = _midnight(shift_day(next_day, -lookback_days)), _midnight(next_day)
     in_window = cand.filter((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
     kept = top_k_actions(in_window, max_actions).select(*STATE_COLUMNS)
-    pending = cand.filter(F.col("timestamp") >= hi)
-    return kept.unionByName(pending)
+    return kept.unionByName(cand.filter(F.col("timestamp") >= hi))
 
 
 def published_state(entries: DataFrame, day: str, max_actions: int) -> DataFrame:
@@ -108,20 +116,23 @@ def roll_history_state(
 ) -> DataFrame | None:
     """Merge partition ``days`` in order into the state below ``state_path``.
 
-    Valid actions are first staged by arrival day. Days up to the last merged
-    one are skipped, so a restarted run resumes where the last one stopped.
-    Each merged day is one write job that reads the previous version, which
+    Valid actions are first staged by arrival day in a scratch folder of this
+    run, removed at the end. Days up to the last merged one are skipped, so a
+    restarted run resumes where the last one stopped. Each merged day is one write job that reads the previous version, which
     also cuts the lineage. Returns the published state after the last merged
     day, or ``None`` when nothing was merged yet.
     """
-    arrivals = f"{state_path.rstrip('/')}/{ARRIVALS}"
     done = merged_days(spark, state_path)
     last = done[-1] if done else None
     todo = [d for d in sorted(set(days)) if last is None or d > last]
-    if todo:
-        stage_arrivals(unify_actions(*raw.actions()), arrivals)
-    staged = set(_staged_days(spark, arrivals)) if todo else set()
-    previous = spark.read.schema(_ARRIVAL_SCHEMA).parquet(_version(state_path, last)) if last else None
+    previous = None
+    if last is not None:
+        previous = spark.read.schema(_ARRIVAL_SCHEMA).parquet(_version(state_path, last))
+    if not todo:
+        return None if last is None else published_state(previous, last, max_actions)
+    arrivals = new_run_folder(spark, ARRIVALS)
+    stage_arrivals(unify_actions(*raw.actions()), arrivals)
+    staged = set(_staged_days(spark, arrivals))
     written_now: list[str] = []
     for i, day in enumerate(todo):
         if stop_after_days is not None and i >= stop_after_days:
@@ -139,6 +150,8 @@ def roll_history_state(
         written_now.append(day)
         previous = spark.read.schema(_ARRIVAL_SCHEMA).parquet(_version(state_path, day))
         last = day
+    path, fs = _fs(spark, arrivals)
+    fs.delete(path, True)
     if last is None:
         return None
     return published_state(previous, last, max_actions)

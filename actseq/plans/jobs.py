@@ -123,6 +123,10 @@ def action_volume_by_day(spark: SparkSession, root: str) -> DataFrame:
     return Q.action_volume_by_day(_actions(spark, root))
 
 
+def hot_customer_report(spark: SparkSession, root: str) -> DataFrame:
+    return Q.hot_customer_report(_actions(spark, root))
+
+
 def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
     return Q.duplicate_row_report({t: load_table(spark, root, t) for t in S.RAW_TABLES})
 

@@ -169,6 +169,17 @@ FROM c GROUP BY dt
 """
 
 
+HOT_CUSTOMERS_SQL = f"""
+WITH a AS ({ACTION_LOG_SQL}),
+d AS (SELECT customer_id, CAST(timestamp AS DATE) AS day, count(*) AS n FROM a GROUP BY 1, 2),
+c AS (SELECT customer_id, sum(n)::BIGINT AS actions, count(*)::BIGINT AS active_days,
+             max(n)::BIGINT AS busiest_day_actions FROM d GROUP BY 1)
+SELECT customer_id, actions, round(actions / (SELECT count(*) FROM a), 6) AS share_of_actions,
+       active_days, busiest_day_actions
+FROM c ORDER BY actions DESC, customer_id LIMIT 20
+"""
+
+
 def _duplicates(table: str) -> str:
     return (
         f"SELECT '{table}' AS table_name, (SELECT count(*) FROM {table})::BIGINT AS rows,"

@@ -17,13 +17,16 @@ def write_by_day(
     path: str,
     partition_col: str = "dt",
     max_rows_per_file: int | None = None,
-    balance: bool = False,
+    balance: bool = True,
 ) -> None:
     """Write ``df`` below ``path`` as ``partition_col=<day>`` folders, replacing those days.
 
-    ``balance`` adds a rebalance by day before the write, so adaptive execution
-    cuts each day into evenly sized tasks instead of one writer per day;
-    ``max_rows_per_file`` then caps every file. A file never mixes two days.
+    ``balance`` (on by default) rebalances the rows by day before the write:
+    without it every task writes a file for every day it holds, tasks times
+    days small files; with it adaptive execution packs small days together
+    and splits large ones into tasks of the advisory size, so each day gets a
+    few evenly sized files. ``max_rows_per_file`` also caps every file. A file
+    never mixes two days.
     """
     if balance:
         df = df.hint("rebalance", partition_col)

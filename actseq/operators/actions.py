@@ -13,12 +13,6 @@ from pyspark.sql import functions as F
 from actseq import schemas as S
 from actseq.functions.time import parse_datetime_text, parse_day
 
-NORMALIZED_COLUMNS = ["customer_id", "item_id", "timestamp", "dt"]
-
-# Invalid-row reasons, in the order they are tested.
-REASONS = ("null_customer", "null_item", "null_time", "bad_time")
-
-
 def _normalized(
     customer: Column, item: Column, ts: Column, day: Column, raw_time: Column, keep_raw: bool
 ) -> list[Column]:

@@ -112,10 +112,3 @@ ACTION_LOG_SCHEMA = T.StructType(
         T.StructField("action_type", T.IntegerType()),
     ]
 )
-
-HISTORY_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("recent_actions", T.ArrayType(HISTORY_ENTRY)),
-    ]
-)

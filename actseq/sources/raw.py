@@ -165,23 +165,6 @@ class RawTables:
     def actions(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return self.clicks, self.carts, self.orders
 
-    def restricted(
-        self,
-        impression_days: tuple[str, str] | None = None,
-        action_days: tuple[str, str] | None = None,
-    ) -> "RawTables":
-        """Keep only the partition days given for impressions and for actions."""
-
-        def cut(df: DataFrame, table: str, days: tuple[str, str] | None) -> DataFrame:
-            return df if days is None else df.filter(day_range_filter(table, *days))
-
-        return RawTables(
-            cut(self.impressions, S.IMPRESSIONS, impression_days),
-            cut(self.clicks, S.CLICKS, action_days),
-            cut(self.carts, S.CARTS, action_days),
-            cut(self.orders, S.ORDERS, action_days),
-        )
-
 
 def load_days(
     spark: SparkSession,

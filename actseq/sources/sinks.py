@@ -60,17 +60,3 @@ def read_by_day(
 ) -> DataFrame:
     """Read a day-partitioned folder back with the day column typed as given (string)."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
-def written_days(
-    spark: SparkSession, path: str, days: list[str], schema: T.StructType, partition_col: str = "dt"
-) -> set[str]:
-    """Which of ``days`` hold at least one row below ``path`` (a bounded, day-sized result)."""
-    found = (
-        read_by_day(spark, path, schema, partition_col)
-        .filter(F.col(partition_col).isin(days))
-        .select(partition_col)
-        .distinct()
-        .collect()
-    )
-    return {r[0] for r in found}

@@ -217,8 +217,14 @@ def point_in_time_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_set(spark: SparkSession, root: str) -> DataFrame:
-    """The training set; rows dropped per action source are observed while it runs."""
-    return build_training_set(_raw(spark, root), K, L, observation=Observation("dropped_actions"))
+    """The training set.
+
+    Rows dropped per action source and the total output rows are observed
+    metrics of the run (``dropped_actions``, ``training_set_output``), reported
+    to query listeners without a second pass.
+    """
+    rows = build_training_set(_raw(spark, root), K, L, observation=Observation("dropped_actions"))
+    return rows.observe("training_set_output", F.count(F.lit(1)).alias("total_records"))
 
 
 def training_set_salted(spark: SparkSession, root: str) -> DataFrame:

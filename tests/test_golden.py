@@ -339,3 +339,25 @@ def test_raw_tables_of_accepts_string_times(spark):
     raw = RawTables.of(imps, clicks, empty_carts, empty_orders)
     row = unify_actions(*raw.actions()).collect()[0]
     assert (row.customer_id, row.item_id, str(row.timestamp)) == (1, 101, "2023-01-01 10:00:00")
+
+
+def test_typed_source_report_counts_failed_values(spark):
+    from actseq.sources.raw import typed_source_report
+
+    # Made-up raw rows as text, the way a loose export would deliver them.
+    clicks = spark.createDataFrame(
+        [
+            ("2023-01-01", "7", "101", "2023-01-01 10:00:00"),
+            ("2023-01-01", "seven", "101", "2023-01-01 10:00:00"),
+            ("2023-01-01", "7", None, "not a time"),
+        ],
+        "dt string, customer_id string, item_id string, click_time string",
+    )
+    orders = spark.createDataFrame(
+        [("2023-01-01", 1, 5, 50, "2023-01-01 10:00:00"), ("2023-01-01", 1, 5, 50, "yesterday")],
+        S.DECLARED[S.ORDERS],
+    )
+    report = {r.table_name: (r.rows, r.bad_values) for r in typed_source_report(
+        {S.CLICKS: clicks, S.ORDERS: orders}
+    ).collect()}
+    assert report == {S.CLICKS: (3, 2), S.ORDERS: (2, 1)}

@@ -21,11 +21,13 @@ def encode_label(is_order: Column) -> Column:
 def attach_history(items: DataFrame, history: DataFrame, on: list[str]) -> DataFrame:
     """Left-join histories to shown items; items without a match keep a null history.
 
-    Shuffle sort-merge by default; adaptive execution turns it into a broadcast
-    join only when the history side is measured below the broadcast threshold,
-    and splits skewed item partitions.
+    Always a shuffle sort-merge join. A history row carries arrays of up to K
+    entries (12 KB when padded), while the planner's size estimate counts an
+    array as a few bytes, so an estimate-based broadcast could ship hundreds
+    of megabytes per executor; the hint rules that out. Adaptive execution
+    still splits skewed item partitions.
     """
-    return items.join(history, on=on, how="left")
+    return items.join(history.hint("shuffle_merge"), on=on, how="left")
 
 
 def pad_history(history: DataFrame, max_actions: int = DEFAULT_MAX_ACTIONS) -> DataFrame:

@@ -334,7 +334,9 @@ def histories_from_index(
         .withColumn("start", F.greatest(F.col("lo"), F.col("hi") - K))
         .withColumn("block", F.floor((F.col("hi") - 1) / K))
     )
-    joined = bounds.join(blocks, ["customer_id", "block"])
+    # Blocks carry arrays of up to 2K entries that size estimates do not see,
+    # so the join is never planned as a broadcast of the blocks.
+    joined = bounds.join(blocks.hint("shuffle_merge"), ["customer_id", "block"])
     first = F.element_at("entries", 1)["pos"]
     picked = F.reverse(
         F.slice(

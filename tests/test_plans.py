@@ -25,6 +25,8 @@ def _plan(df) -> str:
 def test_training_set_plan(spark):
     plan = _plan(build_training_set(RawTables.load(spark, SMALL)))
     assert "WindowGroupLimit" in plan
+    # The joins carrying history arrays are never estimate-based broadcasts.
+    assert "SortMergeJoin LeftOuter" in plan and "SortMergeJoin Inner" in plan
     for op in FORBIDDEN:
         assert op not in plan
     cart_schemas = [line for line in plan.splitlines() if "ReadSchema" in line and "config_id" in line]

@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from actseq.llm.tables import written
 
 
+def lowest_reachable(close: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric boolean matrix, the first row that it reaches."""
+    root = np.arange(len(close))
+    left = np.ones(len(close), bool)
+    for i in range(len(close)):
+        if left[i]:
+            reached = np.zeros(len(close), bool)
+            reached[i] = True
+            edge = np.array([i])
+            while len(edge):
+                new = close[edge].any(0) & ~reached
+                reached |= new
+                edge = np.flatnonzero(new)
+            root[reached] = i
+            left &= ~reached
+    return root
+
+
 def _lowest_neighbour(near: DataFrame) -> DataFrame:
     return near.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("low"))
 

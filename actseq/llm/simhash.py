@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from actseq.llm.components import connected_components
+from actseq.llm.components import connected_components, lowest_reachable
 from actseq.llm.tables import id_field, keyed_texts, written
 
 #: Shingles hashed at a time, to bound memory on very long texts.
@@ -81,19 +81,7 @@ def _local_links(members: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarr
     unsigned = members.view(np.uint64)  # bitwise_count takes the absolute value of signed numbers
     for at in range(0, len(members), 256):
         close[at : at + 256] = np.bitwise_count(unsigned[at : at + 256, None] ^ unsigned) <= radius
-    root = np.arange(len(members))
-    left = np.ones(len(members), bool)
-    for i in range(len(members)):
-        if left[i]:
-            reached = np.zeros(len(members), bool)
-            edge = np.array([i])
-            reached[i] = True
-            while len(edge):
-                new = close[edge].any(0) & ~reached
-                reached |= new
-                edge = np.flatnonzero(new)
-            root[reached] = i
-            left &= ~reached
+    root = lowest_reachable(close)
     linked = np.flatnonzero(root != np.arange(len(members)))
     return members[linked], members[root[linked]]
 

@@ -23,7 +23,7 @@ from actseq.llm.segments import SegmentEncoder
 
 #: The character that stands for a blank.
 BLANK = "▁"
-_CUT = re.compile(f"{BLANK}(?=[^{BLANK}])(?<=[^{BLANK}]{BLANK})")
+_SEGMENT = re.compile(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n")
 
 
 class MergeEncoder:
@@ -35,9 +35,8 @@ class MergeEncoder:
         self.ids = {model.id_to_piece(i): i for i in plain}
         self.cost = {model.id_to_piece(i): -model.get_score(i) for i in plain if not model.is_unused(i)}
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
-        self.unknown = model.unk_id()
-        if any(BLANK in piece.lstrip(BLANK) for piece in self.cost):
-            raise ValueError("pieces that span several words are not supported")
+        if len(self.bytes) < 256 or any(BLANK in piece.lstrip(BLANK) or "\n" in piece for piece in self.cost):
+            raise ValueError("the vocabulary must have all bytes and no pieces that span words or lines")
 
     def __call__(self, text: str) -> list[int]:
         cost, symbols = self.cost, list(text)
@@ -63,10 +62,8 @@ class MergeEncoder:
         for symbol in filter(None, symbols):
             if symbol in self.ids:
                 found.append(self.ids[symbol])
-            elif self.bytes:
+            else:
                 found += [self.bytes[b] for b in symbol.encode()]
-            elif not found or found[-1] != self.unknown:
-                found.append(self.unknown)
         return found
 
 
@@ -79,19 +76,19 @@ def _loaded(path: str) -> tuple[Any, SegmentEncoder]:
     merge = MergeEncoder(model)
 
     def encode(segment: str) -> list[int]:
-        # The library puts a blank before each text, which stands for the segment's own.
-        theirs = model.encode(segment.removeprefix(BLANK))
-        return own if (own := merge(segment)) == theirs else theirs
+        # The library puts a blank before each text. It is cut off again together with a line
+        # end, a byte that nothing merges with.
+        own, theirs = merge(segment), model.encode("\n" + segment)[2:]
+        return own if own == theirs else theirs
 
-    return model, SegmentEncoder(encode, _CUT, BLANK)
+    return model, SegmentEncoder(encode, _SEGMENT)
 
 
 def encode_text(path: str, text: str | None) -> bytes:
     """Ids with begin and end ids, as little-endian unsigned 32-bit integers; null counts as empty."""
     model, encoder = _loaded(path)
     normal = model.normalize(text or "")
-    ids = encoder.text_ids(normal) if normal else b""
-    return array("I", [model.bos_id()]).tobytes() + ids + array("I", [model.eos_id()]).tobytes()
+    return array("I", [model.bos_id()]).tobytes() + encoder.text_ids(normal) + array("I", [model.eos_id()]).tobytes()
 
 
 def encode(text: Column, model: str) -> Column:

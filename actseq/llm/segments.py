@@ -14,43 +14,41 @@ from functools import lru_cache
 
 #: Approximate bytes of cached segments at which a worker starts afresh.
 HELD = 160 << 20
-#: Before a blank between two characters that aren't white space.
-WORD_CUT = re.compile(r" (?=\S)(?<=\S )")
+#: The characters with the Unicode property White_Space.
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: A word with the white space before it.
+SPACED_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 
 class SegmentEncoder(dict):
     """Ids of distinct segments as little-endian uint32 bytes, encoded when first met.
 
-    ``cut`` matches the one character between segments. That character, ``lead``, belongs
-    to the segment after it. Keys leave it out, and have it twice where a text's first
-    segment has none, so that both kinds differ.
+    ``segment`` matches the segments of a text one after another, without gaps.
     """
 
-    def __init__(self, encode: Callable[[str], Sequence[int]], cut: re.Pattern, lead: str):
-        self.encode, self.cut, self.lead, self.held = encode, cut, lead, 0
+    def __init__(self, encode: Callable[[str], Sequence[int]], segment: re.Pattern):
+        self.encode, self.segment, self.held = encode, segment, 0
 
-    def __missing__(self, key: str) -> bytes:
-        text = key[1:] if key[:1] == self.lead else self.lead + key
-        ids = self[key] = array("I", self.encode(text)).tobytes()
-        self.held += 200 + len(key) + len(ids)
+    def __missing__(self, text: str) -> bytes:
+        ids = self[text] = array("I", self.encode(text)).tobytes()
+        self.held += 200 + len(text) + len(ids)
         return ids
 
     def text_ids(self, text: str) -> bytes:
         if self.held > HELD:
             self.clear()
             self.held = 0
-        head, *rest = self.cut.split(text)
-        return self[self.lead + head] + b"".join(map(self.__getitem__, rest))
+        return b"".join(map(self.__getitem__, self.segment.findall(text)))
 
 
 #: Letters of western European languages; composing leaves them as they are.
 _LETTERS = "".join(c for c in map(chr, (*range(65, 123), *range(192, 256))) if c.isalpha())
-_PLAIN = re.compile(f" ([{_LETTERS}]+)([.,]?)")
+_PLAIN = re.compile(f"([ \n]?)([{_LETTERS}]+)([!-/:-@[-`{{-~]*)")
 
 
 @lru_cache(maxsize=4)
 def word_encoder(path: str) -> SegmentEncoder:
-    """The encoder of a byte-level tokenizers file that starts a new word at each such blank.
+    """The encoder of a byte-level tokenizers file whose words never end in white space.
 
     Kept by each worker between tasks. Strings of special tokens count as these tokens,
     and none is added. A word of plain letters goes straight to the merge model, which
@@ -59,22 +57,29 @@ def word_encoder(path: str) -> SegmentEncoder:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    model = tokenizer.model
+    tokenize = tokenizer.model.tokenize
 
     def words(text: str) -> list[str]:
         normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
         return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
+    @lru_cache(maxsize=10_000)
+    def whole(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
     spelled = {ord(c): words(c)[0] for c in _LETTERS}
     blank = words(" a")[0].removesuffix("a")
-    marks = {mark: [t.id for t in model.tokenize(mark)] for mark in (".", ",")} | {"": []}
-    if words(f" {_LETTERS},") != [blank + _LETTERS.translate(spelled), ","]:
+    if words(f" {_LETTERS}.,") != [blank + _LETTERS.translate(spelled), ".,"]:
         raise ValueError("the tokenizer does not keep words of plain letters whole")
 
     def encode(text: str) -> Sequence[int]:
-        if plain := _PLAIN.fullmatch(text):
-            word, mark = plain.groups()
-            return [t.id for t in model.tokenize(blank + word.translate(spelled))] + marks[mark]
-        return tokenizer.encode(text, add_special_tokens=False).ids
-
-    return SegmentEncoder(encode, WORD_CUT, " ")
+        if not (plain := _PLAIN.fullmatch(text)):
+            return tokenizer.encode(text, add_special_tokens=False).ids
+        lead, word, marks = plain.groups()
+        word = word.translate(spelled)
+        ids = [t.id for t in tokenize(blank + word if lead == " " else word)]
+        if marks:
+            ids += whole(marks)
+        return whole(lead) + ids if lead == "\n" else ids
+
+    return SegmentEncoder(encode, SPACED_WORD)

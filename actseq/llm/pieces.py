@@ -91,6 +91,10 @@ def encode_text(path: str, text: str | None) -> bytes:
     return array("I", [model.bos_id()]).tobytes() + encoder.text_ids(normal) + array("I", [model.eos_id()]).tobytes()
 
 
+def _decoded(path: str, ids: bytes) -> str:
+    return _loaded(path)[0].decode(array("I", ids).tolist())
+
+
 def encode(text: Column, model: str) -> Column:
     """Token ids of each text. ``model`` is the path of a model file that every executor can read."""
 
@@ -104,7 +108,17 @@ def decode(ids: Column, model: str) -> Column:
     """The text that ids from :func:`encode` stand for; null ids give null."""
 
     def run(rows: pa.Array) -> pa.Array:
-        processor = _loaded(model)[0]
-        return pa.array([r.as_py() and processor.decode(array("I", r.as_py()).tolist()) for r in rows], pa.string())
+        return pa.array([r.as_py() and _decoded(model, r.as_py()) for r in rows], pa.string())
 
     return F.arrow_udf(run, "string")(ids)
+
+
+def encode_and_decode(text: Column, model: str) -> Column:
+    """struct<ids, text> with both results, for which each text is encoded once."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        ids = [encode_text(model, t.as_py()) for t in texts]
+        decoded = [_decoded(model, i) for i in ids]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["ids", "text"])
+
+    return F.arrow_udf(run, "struct<ids: binary, text: string>")(text)

@@ -106,12 +106,16 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def piece_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text decoded from them."""
     model = tokenizer_file("piece_bpe_32k.model")
-    encoded = read_table(spark, root, "documents").select("doc_id", pieces.encode(F.col("text"), model).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"),
+    both = pieces.encode_and_decode(F.col("text"), model)
+    return (
+        read_table(spark, root, "documents")
+        .select("doc_id", both.alias("both"))
+        .select(
+            "doc_id",
+            (F.length("both.ids") / 4).cast("long").alias("n_tokens"),
+            F.sha2("both.ids", 256).alias("ids_sha256"),
+            F.sha2("both.text", 256).alias("decoded_sha256"),
+        )
     )
 
 

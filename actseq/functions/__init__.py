@@ -1,19 +1 @@
 """Column expressions used by the operators; all are built-in Spark functions."""
-
-from actseq.functions.sequences import (
-    pad_with_zeros,
-    recency_order,
-    sequence_length,
-    to_history_pairs,
-)
-from actseq.functions.time import day_start, parse_datetime_text, parse_day
-
-__all__ = [
-    "day_start",
-    "pad_with_zeros",
-    "parse_datetime_text",
-    "parse_day",
-    "recency_order",
-    "sequence_length",
-    "to_history_pairs",
-]

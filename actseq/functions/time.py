@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 # Accepted date-time text: YYYY-MM-DD HH:MM:SS, a T allowed for the space, and an
 # optional fraction of one to six digits.
-DATETIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+DATETIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 # Accepted day text: YYYY-MM-DD.
-DAY_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+DAY_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -14,7 +14,7 @@ from actseq import schemas as S
 from actseq.functions.time import parse_datetime_text, parse_day
 
 def _normalized(
-    customer: Column, item: Column, ts: Column, day: Column, raw_time: Column, keep_raw: bool
+    customer: Column, item: Column, ts: Column, day: Column, raw_time: Column, raw_day: Column, keep_raw: bool
 ) -> list[Column]:
     cols = [
         customer.cast("bigint").alias("customer_id"),
@@ -24,6 +24,7 @@ def _normalized(
     ]
     if keep_raw:
         cols.append(raw_time.isNotNull().alias("raw_time_present"))
+        cols.append(raw_day.cast("string").alias("raw_day"))
     return cols
 
 
@@ -36,6 +37,7 @@ def normalize_clicks(clicks: DataFrame, keep_raw: bool = False) -> DataFrame:
             F.col("click_time").cast("timestamp_ntz"),
             F.col("dt"),
             F.col("click_time"),
+            F.col("dt"),
             keep_raw,
         )
     )
@@ -50,6 +52,7 @@ def normalize_carts(carts: DataFrame, keep_raw: bool = False) -> DataFrame:
             F.col("occurred_at").cast("timestamp_ntz"),
             F.col("dt"),
             F.col("occurred_at"),
+            F.col("dt"),
             keep_raw,
         )
     )
@@ -69,6 +72,7 @@ def normalize_orders(orders: DataFrame, keep_raw: bool = False) -> DataFrame:
             parse_datetime_text(F.col("occurred_at")),
             parse_day(F.col("order_date")),
             F.col("occurred_at"),
+            F.col("order_date"),
             keep_raw,
         )
     )
@@ -84,7 +88,7 @@ def tag_action_types(
         normalize_orders(orders, keep_raw).withColumn("action_type", F.lit(S.ORDER)),
     ]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    cols = [*S.ACTION_COLUMNS] + (["raw_time_present"] if keep_raw else [])
+    cols = [*S.ACTION_COLUMNS] + (["raw_time_present", "raw_day"] if keep_raw else [])
     return out.select(*cols)
 
 

@@ -125,7 +125,7 @@ def delta_encode(anchors: DataFrame, histories: DataFrame) -> DataFrame:
     """
     prev = F.lag("dt").over(Window.partitionBy("customer_id").orderBy("dt"))
     with_prev = anchors.select("customer_id", "dt").withColumn("prev_dt", prev)
-    joined = with_prev.join(histories, ["customer_id", "dt"], "left")
+    joined = with_prev.join(histories.hint("shuffle_merge"), ["customer_id", "dt"], "left")
     since = F.col("prev_dt").cast("date").cast("timestamp_ntz")
     entries = F.filter(
         F.coalesce(

@@ -99,19 +99,18 @@ def _day_limited(actions: DataFrame, max_actions: int, salts: int) -> DataFrame:
 def recency_rank(actions: DataFrame) -> DataFrame:
     """Number each customer's actions 1, 2, ... newest first.
 
-    The rank is the number of the customer's actions on later days plus the
-    rank within the day, so the sort runs per (customer, day) and the running
-    sum per customer runs over daily counts only.
+    The rank is the number of the customer's actions in later hours plus the rank within
+    the hour, so the sort runs per (customer, hour) and the running sum per customer runs
+    over hourly counts only.
     """
-    a = actions.withColumn("day", F.to_date("timestamp"))
-    w_day = Window.partitionBy("customer_id", "day").orderBy(*recency_order())
-    ranked = a.withColumn("r", F.row_number().over(w_day))
-    daily = a.groupBy("customer_id", "day").agg(F.count(F.lit(1)).alias("n"))
-    w_later = Window.partitionBy("customer_id").orderBy(F.col("day").desc())
-    daily = daily.withColumn(
-        "later", F.sum("n").over(w_later.rowsBetween(Window.unboundedPreceding, -1))
-    ).select("customer_id", "day", F.coalesce("later", F.lit(0)).alias("later"))
-    return ranked.join(daily, ["customer_id", "day"]).select(
+    hour = ["customer_id", "day", "hour"]
+    a = actions.withColumn("day", F.to_date("timestamp")).withColumn("hour", F.hour("timestamp"))
+    ranked = a.withColumn("r", F.row_number().over(Window.partitionBy(*hour).orderBy(*recency_order())))
+    hourly = a.groupBy(*hour).agg(F.count(F.lit(1)).alias("n"))
+    w_later = Window.partitionBy("customer_id").orderBy(F.col("day").desc(), F.col("hour").desc())
+    later = F.sum("n").over(w_later.rowsBetween(Window.unboundedPreceding, -1))
+    hourly = hourly.select(*hour, F.coalesce(later, F.lit(0)).alias("later"))
+    return ranked.join(hourly, hour).select(
         "customer_id",
         "timestamp",
         "item_id",
@@ -123,22 +122,15 @@ def recency_rank(actions: DataFrame) -> DataFrame:
 def top_k_actions(actions: DataFrame, max_actions: int = DEFAULT_MAX_ACTIONS) -> DataFrame:
     """Each customer's ``max_actions`` newest actions with their rank.
 
-    ``row_number`` filtered by a literal K is planned as a ``WindowGroupLimit``
-    that also runs before the shuffle, so each map task forwards at most K rows
-    per customer (for K up to ``spark.sql.optimizer.windowGroupLimitThreshold``).
+    No window ranks all actions of a customer, so a very active one is shared by many tasks.
     """
-    w = Window.partitionBy("customer_id").orderBy(*recency_order())
-    return (
-        actions.select("customer_id", "timestamp", "item_id", "action_type")
-        .withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= max_actions)
-    )
+    return top_k_actions_salted(actions, max_actions)
 
 
 def top_k_actions_salted(
     actions: DataFrame, max_actions: int = DEFAULT_MAX_ACTIONS, salts: int = 16
 ) -> DataFrame:
-    """Same rows as ``top_k_actions``, with no task holding all of one customer's actions.
+    """The newest actions per customer, with no task holding all of one customer's actions.
 
     Rows are first cut to the K newest per (customer, day[, salt]); the rank is then
     the count of kept actions on later days plus the rank within the day, and
@@ -188,20 +180,15 @@ def recent_history(
     max_actions: int = DEFAULT_MAX_ACTIONS,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     strict: bool = True,
-    salts: int = 1,
+    salts: int = 16,
 ) -> DataFrame:
     """Snapshot: per customer, the K newest actions of ``[day - L, day)``, unpadded.
 
-    ``strict=False`` drops the upper bound (the legacy leak). ``salts > 1`` ranks
-    through the skew-safe path.
+    ``strict=False`` drops the upper bound (the legacy leak). ``salts`` spreads a
+    customer's actions of one day over that many tasks.
     """
     window = history_window(actions, day, lookback_days, strict)
-    ranked = (
-        top_k_actions_salted(window, max_actions, salts)
-        if salts > 1
-        else top_k_actions(window, max_actions)
-    )
-    return collect_history(ranked)
+    return collect_history(top_k_actions_salted(window, max_actions, salts))
 
 
 # ---------------------------------------------------------------------------

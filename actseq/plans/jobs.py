@@ -227,6 +227,14 @@ def training_set(spark: SparkSession, root: str) -> DataFrame:
     return rows.observe("training_set_output", F.count(F.lit(1)).alias("total_records"))
 
 
+def training_set_run_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Write the training set and return the run's total records and dropped rows per source."""
+    run = storage.run_training_set(spark, _raw(spark, root), new_run_folder(spark, "training-set"), K, L)
+    names = {"clicks_dropped": "clicks", "carts_dropped": "cart_adds", "orders_dropped": "orders"}
+    counts = [run.total_records, *(run.dropped[f"dropped_{source}"] for source in names.values())]
+    return spark.createDataFrame([counts], ", ".join(f"{n} bigint" for n in ("total_records", *names)))
+
+
 def training_set_salted(spark: SparkSession, root: str) -> DataFrame:
     return build_training_set(_raw(spark, root), K, L, salts=SALTS)
 

@@ -8,7 +8,9 @@ same steps with a single cutoff day for every customer.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
+from actseq.functions.time import literal_day_start
 from actseq.operators.actions import ACTION_LOG_SQL, unify_actions
 from actseq.operators.assemble import attach_history, pad_history, training_rows
 from actseq.operators.history import point_in_time_history, recent_history
@@ -17,6 +19,20 @@ from actseq.schemas import DEFAULT_LOOKBACK_DAYS, DEFAULT_MAX_ACTIONS
 from actseq.sources.raw import RawTables
 
 
+def needed_actions(actions: DataFrame, impressions: DataFrame, lookback_days: int) -> DataFrame:
+    """Only the actions that a history of some impression day can hold.
+
+    The bounds are constants from one small aggregate, so that they reach the scans, or
+    stand before the first shuffle where dropped rows are counted.
+    """
+    day = F.col("dt").try_cast("date")
+    first, last = impressions.agg(F.min(day), F.max(day)).first()
+    if first is None:
+        return actions.where(F.lit(False))
+    low, high = literal_day_start(str(first), lookback_days), literal_day_start(str(last))
+    return actions.where((F.col("timestamp") >= low) & (F.col("timestamp") < high))
+
+
 def anchor_histories(
     raw: RawTables,
     max_actions: int = DEFAULT_MAX_ACTIONS,
@@ -27,6 +43,7 @@ def anchor_histories(
 ) -> DataFrame:
     """The reusable history table: one row per (customer_id, dt) anchor with history."""
     actions = unify_actions(*raw.actions(), observation=observation)
+    actions = needed_actions(actions, raw.impressions, lookback_days)
     return point_in_time_history(
         actions, anchor_keys(raw.impressions), max_actions, lookback_days, salts, with_times
     )
@@ -58,7 +75,7 @@ def build_snapshot_training_set(
     strict: bool = True,
     cold_start: str = "zeros",
     label_type: str = "int",
-    salts: int = 1,
+    salts: int = 16,
 ) -> DataFrame:
     """Training rows sharing one history per customer as of ``day``, whatever their dt."""
     actions = unify_actions(*raw.actions())

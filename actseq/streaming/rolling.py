@@ -112,7 +112,6 @@ def roll_history_state(
     days: list[str],
     max_actions: int = S.DEFAULT_MAX_ACTIONS,
     lookback_days: int = S.DEFAULT_LOOKBACK_DAYS,
-    stop_after_days: int | None = None,
 ) -> DataFrame | None:
     """Merge partition ``days`` in order into the state below ``state_path``.
 
@@ -134,9 +133,7 @@ def roll_history_state(
     stage_arrivals(unify_actions(*raw.actions()), arrivals)
     staged = set(_staged_days(spark, arrivals))
     written_now: list[str] = []
-    for i, day in enumerate(todo):
-        if stop_after_days is not None and i >= stop_after_days:
-            break
+    for day in todo:
         new = (
             _arrivals(spark, arrivals, day)
             if day in staged

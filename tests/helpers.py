@@ -31,7 +31,7 @@ def raw_tables(
 
 
 def sample_tables(spark: SparkSession) -> RawTables:
-    """The seven-action, two-ranking sample shop (made up for the tests)."""
+    """The seven-action, two-ranking sample shop."""
     clicks = [
         ("2023-01-01", 1, 101, ts("2023-01-01 10:00:00")),
         ("2023-01-02", 1, 102, ts("2023-01-02 11:00:00")),

@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from actseq import schemas as S
-from actseq.operators.actions import unify_actions
+from actseq.operators.actions import invalid_action_report, unify_actions
+from actseq.operators.audit import stage_volume_audit
 from actseq.operators.history import recent_history
 from actseq.plans import storage
 from actseq.plans.training import build_training_set
@@ -28,7 +29,7 @@ def test_backfill_resumes_and_replaces_half_written_day(spark):
     expected = rows_of(build_training_set(raw))
     out = new_run_folder(spark, "test-backfill")
     first, last = "2025-10-01", "2025-12-31"
-    storage.backfill_training_set(spark, raw, out, first, last, batch_days=30, stop_after_batches=1)
+    storage.backfill_training_set(spark, raw, out, first, "2025-10-30", batch_days=30)
     assert storage.finished_days(spark, out) == set(storage.day_span(first, "2025-10-30"))
     # A stopped run left junk in a day it had not finished.
     junk = build_training_set(raw).filter(F.col("dt") == "2025-11-05").limit(2)
@@ -42,7 +43,7 @@ def test_daily_append_is_idempotent_in_any_order(spark):
     days = storage.raw_action_days(spark, SMALL)
     late_half, early_half = days[len(days) // 2 :], days[: len(days) // 2]
     storage.append_action_log_days(spark, SMALL, out, late_half)
-    storage.append_action_log_days(spark, SMALL, out, early_half, stop_after_batches=0)
+    storage.append_action_log_days(spark, SMALL, out, early_half, batch_days=50)
     storage.append_action_log_days(spark, SMALL, out, days)
     # Running an already stored day again replaces it rather than adding to it.
     again = f"{out}-again"
@@ -50,10 +51,37 @@ def test_daily_append_is_idempotent_in_any_order(spark):
     storage.append_action_log_days(spark, SMALL, again, days[:3])
     expected = rows_of(unify_actions(*RawTables.load(spark, SMALL).actions()))
     assert rows_of(read_by_day(spark, out, S.ACTION_LOG_SCHEMA)) == expected
-    once = rows_of(unify_actions(*RawTables.load(spark, SMALL).actions()).filter(F.col("dt").isin(days[:3])))
+    once = rows_of(unify_actions(*storage.load_days_in(spark, SMALL, days[:3]).actions()))
     assert rows_of(read_by_day(spark, again, S.ACTION_LOG_SCHEMA)) == once
 
 
+def test_daily_append_keeps_odd_days_and_replaces_changed_ones(spark):
+    # Made-up orders, two of them with a day that is no date.
+    orders = [
+        ("2025-01-01", 1, 11, 1, "2025-01-01 10:00:00"),
+        ("01.01.2025", 1, 12, 1, "2025-01-01 11:00:00"),
+        ("soon", 2, 13, 1, "2025-01-01 12:00:00"),
+        ("2025-01-02", 2, 14, 1, "2025-01-02 12:00:00\n"),
+    ]
+
+    def stored(rows: list[tuple], days: list[str] | None = None) -> tuple[list, list]:
+        root = new_run_folder(spark, "test-raw")
+        raw = raw_tables(spark, orders=rows)
+        for name, table in zip(S.ACTION_TABLES, raw.actions(), strict=True):
+            table.write.parquet(f"{root}/{name}.parquet")
+        days = days or storage.raw_action_days(spark, root)
+        log = storage.append_action_log_days(spark, root, out, days, batch_days=1)
+        return rows_of(log), rows_of(unify_actions(*raw.actions()))
+
+    out = new_run_folder(spark, "test-odd-days")
+    got, want = stored(orders)
+    assert got == want and len(got) == 3  # a time with a line end is invalid
+    got, want = stored([*orders, ("2025-01-01", 3, 15, 1, "2025-01-01 13:00:00")])
+    assert got == want and len(got) == 4
+    got, want = stored(orders[1:], ["2025-01-01"])
+    assert got == want and len(got) == 2  # the day has become empty
+
+
 def test_rolling_state_resumes_and_equals_snapshot(spark):
     # Made-up actions over a week, with a late row, an expiring row and a future-dated glitch.
     clicks = [
@@ -69,7 +97,7 @@ def test_rolling_state_resumes_and_equals_snapshot(spark):
     days = sorted({c[0] for c in clicks})
     state = new_run_folder(spark, "test-rolling")
     K, L = 2, 4
-    assert rolling.roll_history_state(spark, raw, state, days, K, L, stop_after_days=2) is not None
+    assert rolling.roll_history_state(spark, raw, state, days[:2], K, L) is not None
     assert rolling.merged_days(spark, state)[-1] == days[1]
     final = rolling.roll_history_state(spark, raw, state, days, K, L)
     expected = recent_history(unify_actions(*raw.actions()), shift_day(days[-1], 1), K, L)
@@ -120,3 +148,17 @@ def test_daily_run_rerun_is_stable(spark):
     assert {s["stage"] for s in report.stages} >= {"training_set", "action_log"}
     second, _ = storage.daily_run(spark, SMALL, out, "2025-12-31")
     assert rows_of(second) == rows
+
+
+def test_run_metrics_equal_rows_and_report(spark):
+    raw = RawTables.load(spark, SMALL)
+    run = storage.run_training_set(spark, raw, new_run_folder(spark, "test-run"))
+    assert run.total_records == run.rows.count() > 0
+    invalid = invalid_action_report(*raw.actions()).groupBy().sum("rows").first()[0]
+    assert sum(run.dropped.values()) == invalid
+
+
+def test_stage_volumes_of_empty_tables(spark):
+    raw = raw_tables(spark)
+    rows = stage_volume_audit(*raw.actions(), raw.impressions, build_training_set(raw)).collect()
+    assert len(rows) == 7 and all(r.rows_in == r.rows_out == 0 for r in rows)

@@ -107,7 +107,7 @@ def with_following(docs: DataFrame, run: Callable[[str, str], tuple], schema: st
     ids = docs.select(F.coalesce(F.col("doc_id").cast("double"), F.lit(-np.inf)).alias("place"))
     steps = [i / ranges for i in range(1, ranges)] or [0.5]
     cuts = ids.agg(F.percentile_approx("place", steps, 10 * ranges)).first()[0] or []
-    splits = [-np.inf, *sorted({c for c in cuts if np.isfinite(c)}), np.inf]
+    splits = [-np.inf, *(sorted({c for c in cuts if np.isfinite(c)}) or [0.0]), np.inf]
     splitter = Bucketizer(splits=splits, inputCol="place", outputCol="range")
     firsts = [r[1] for r in splitter.transform(ids).groupBy("range").agg(F.min("place")).sort("range").collect()]
     used = [r for r in range(len(splits) - 1) if any(splits[r] <= f < splits[r + 1] for f in firsts)]

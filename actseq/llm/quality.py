@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from actseq.llm.samples import bounded_sample
-from actseq.llm.textstats import SPACE, buffer_of, hashed_words
+from actseq.llm.textstats import SPACE, buffer_of, hashed_words, row_slices
 
 BUCKETS = 1 << 16
 LEVELS = 24
@@ -83,6 +83,10 @@ class FactorisationMachine:
 
     def logits(self, texts: pa.Array, metadata: np.ndarray) -> np.ndarray:
         """One logit per text; ``metadata`` has a row per text, NaN where unknown."""
+        parts = [self._part_logits(texts[rows], metadata[rows]) for rows in row_slices(texts)]
+        return np.concatenate([np.zeros(0), *parts])
+
+    def _part_logits(self, texts: pa.Array, metadata: np.ndarray) -> np.ndarray:
         levels, pieces = _levels(texts, metadata)
         sums = np.zeros((len(texts), self.table.shape[1]))
         squares = np.zeros(len(texts))

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from functools import lru_cache
 
 #: Approximate bytes of cached segments at which a worker starts afresh.
-HELD = 160 << 20
+HELD = 96 << 20
 #: The characters with the Unicode property White_Space.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A word with the white space before it.

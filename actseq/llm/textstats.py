@@ -33,6 +33,15 @@ def buffer_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def row_slices(texts: pa.Array, size: int = 4 << 20) -> Iterator[slice]:
+    """Ranges of rows with about ``size`` bytes of text each, to bound memory; one row at least."""
+    offsets, at = buffer_of(texts)[1], 0
+    while at < len(texts):
+        to = max(int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1, at + 1)
+        yield slice(at, to)
+        at = to
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread the information of 64-bit values over all their bits."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

@@ -23,7 +23,12 @@ from actseq.llm.segments import SegmentEncoder
 
 #: The character that stands for a blank.
 BLANK = "▁"
-_SEGMENT = re.compile(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n")
+#: Ways to cut a text, finest first: words apart from marks, or only at blanks and line ends.
+#: Underscores and raised digits go with the marks, as vocabularies join them to these.
+_SEGMENTS = (
+    re.compile(f"{BLANK}*[^\\W_¹²³]+|{BLANK}*(?:[^\\w{BLANK}\n]|[_¹²³])+|{BLANK}+|\n"),
+    re.compile(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n"),
+)
 
 
 class MergeEncoder:
@@ -35,7 +40,9 @@ class MergeEncoder:
         self.ids = {model.id_to_piece(i): i for i in plain}
         self.cost = {model.id_to_piece(i): -model.get_score(i) for i in plain if not model.is_unused(i)}
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
-        if len(self.bytes) < 256 or any(BLANK in piece.lstrip(BLANK) or "\n" in piece for piece in self.cost):
+        # Cutting where no piece reaches across leaves the merges as they are.
+        self.segment = next((s for s in _SEGMENTS if all(map(s.fullmatch, self.cost))), None)
+        if len(self.bytes) < 256 or not self.segment:
             raise ValueError("the vocabulary must have all bytes and no pieces that span words or lines")
 
     def __call__(self, text: str) -> list[int]:
@@ -81,7 +88,7 @@ def _loaded(path: str) -> tuple[Any, SegmentEncoder]:
         own, theirs = merge(segment), model.encode("\n" + segment)[2:]
         return own if own == theirs else theirs
 
-    return model, SegmentEncoder(encode, _SEGMENT)
+    return model, SegmentEncoder(encode, merge.segment)
 
 
 def encode_text(path: str, text: str | None) -> bytes:

@@ -20,12 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from actseq.llm.components import connected_components, lowest_reachable
+from actseq.llm.components import connected_components, lowest_linked
 from actseq.llm.tables import id_field, written
 
 TABLES = 4
 #: Vectors of a bucket that one task compares with as many others.
 BLOCK = 2048
+#: Close pairs that a task holds at a time, besides those of its last cell.
+PAIRS = 1 << 20
+#: What names the rows that are compared with each other.
+CELL = ["bucket", "low", "high"]
 _NEAREST = 4
 
 
@@ -82,13 +86,67 @@ def _usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["vec_id", "vector"])
 
 
-def _first_shared(codes: np.ndarray, one: np.ndarray, other: np.ndarray, bucket: int) -> np.ndarray:
-    """Whether ``bucket`` is the lowest that each pair of rows shares."""
-    first = np.empty(len(one), bool)
-    for at in range(0, len(one), 4096):
-        a, b = codes[one[at : at + 4096]], codes[other[at : at + 4096]]
+def _codes(rows: list[bytes], rotations: int) -> np.ndarray:
+    """One row per raw vector, of any lengths, with its buckets."""
+    vectors = np.array(rows, object)
+    lengths = np.array([len(v) for v in vectors])
+    codes: list[np.ndarray | None] = [None] * len(vectors)
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        for at in range(0, len(alike), 1000):
+            part = alike[at : at + 1000]
+            for row, found in zip(part, buckets(_unit(vectors[part].tolist()), rotations)):
+                codes[row] = found
+    return np.stack(codes)
+
+
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows sorted by cell, cut only between cells, with the places where cells begin and end."""
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([held, rows]) if held else rows
+        keys = np.stack([rows.column(c).to_numpy() for c in CELL])
+        starts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1
+        last = starts[-1] if len(starts) else 0
+        if last:
+            yield rows.slice(0, last), np.concatenate([[0], starts])
+        held = rows.slice(last)
+    if held:
+        yield held, np.array([0, held.num_rows])
+
+
+def _close_pairs(
+    raw: list[bytes], ends: np.ndarray, own: np.ndarray, crossed: np.ndarray, threshold: float
+) -> Iterator[np.ndarray]:
+    """Pairs of rows with a cosine of ``threshold`` or more, of many cells at a time.
+
+    Cell i spans the rows from ends[i] to ends[i + 1]. In ``crossed`` cells two blocks meet,
+    and only rows whose ``own`` block differs are compared.
+    """
+    found, size = [], 0
+    for start, end in zip(ends[:-1], ends[1:]):
+        if end - start > 1:
+            unit = _unit(raw[start:end])
+            close = np.triu(unit @ unit.T >= threshold, 1)
+            if crossed[start]:
+                close &= own[start:end, None] != own[start:end]
+            found.append(np.argwhere(close).astype(np.int32) + np.int32(start))
+            size += len(found[-1])
+            if size > PAIRS:
+                yield np.concatenate(found)
+                found, size = [], 0
+    if size:
+        yield np.concatenate(found)
+
+
+def _first_shared(codes: np.ndarray, pairs: np.ndarray, bucket: np.ndarray) -> np.ndarray:
+    """Whether the bucket in which each pair of rows was found is the lowest that it shares."""
+    first = np.empty(len(pairs), bool)
+    for at in range(0, len(pairs), 4096):
+        a, b = codes[pairs[at : at + 4096].T]
         shared = np.where((a[:, :, None] == b[:, None, :]).any(2), a, np.iinfo(np.int64).max)
-        first[at : at + 4096] = shared.min(1) == bucket
+        first[at : at + 4096] = shared.min(1) == bucket[at : at + 4096]
     return first
 
 
@@ -118,14 +176,11 @@ def near_duplicates(
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths = np.array([len(v.as_py()) for v in batch.column("vector")])
-            for length in np.unique(lengths):
-                part = batch.take(pa.array(np.flatnonzero(lengths == length)))
-                for at in range(0, part.num_rows, 1000):
-                    piece = part.slice(at, 1000)
-                    codes = buckets(_unit(piece.column("vector").to_pylist()), rotations)
-                    repeated = piece.take(pa.array(np.repeat(np.arange(len(codes)), codes.shape[1])))
-                    yield pa.RecordBatch.from_arrays([pa.array(codes.ravel()), *repeated.columns], ["bucket", *names])
+            for at in range(0, batch.num_rows, 1000):
+                piece = batch.slice(at, 1000)
+                codes = _codes(piece.column("vector").to_pylist(), rotations)
+                repeated = piece.take(pa.array(np.repeat(np.arange(len(codes)), codes.shape[1])))
+                yield pa.RecordBatch.from_arrays([pa.array(codes.ravel()), *repeated.columns], ["bucket", *names])
 
     names = ["node", "copies", "vector"]
     keyed = distinct.select(*names).mapInArrow(hashed, "bucket long, node long, copies long, vector binary")
@@ -141,32 +196,27 @@ def near_duplicates(
         .select("bucket", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"), "own", *names)
     )
 
-    def compare(cell: pa.Table) -> pa.Table:
-        unit = _unit(cell.column("vector").to_pylist())
-        close = unit @ unit.T >= threshold
-        np.fill_diagonal(close, False)
-        if cell.column("low")[0] != cell.column("high")[0]:
-            block = cell.column("own").to_numpy()
-            close &= block[:, None] != block
-        one, other = np.nonzero(close)
-        if len(one):
-            linked = np.unique(one)
-            codes = np.zeros((len(unit), 0), np.int64)
-            codes = buckets(unit[linked], rotations)
-            one, other = np.searchsorted(linked, one), np.searchsorted(linked, other)
-            first = _first_shared(codes, one, other, cell.column("bucket")[0].as_py())
-            close = np.zeros((len(linked), len(linked)), bool)
-            close[one[first], other[first]] = True
-            node, copies = (cell.column(c).to_numpy()[linked] for c in ("node", "copies"))
-            columns = [node, close @ copies, node[lowest_reachable(close)]]
-        else:
-            columns = [np.array([], np.int64)] * 3
-        return pa.table([pa.array(c) for c in columns], ["node", "links", "root"])
-
-    found = written(
-        cells.groupBy("bucket", "low", "high").applyInArrow(compare, "node long, links long, root long").where("links > 0"),
-        "vector-links",
-    )
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, ends in _whole_cells(batches):
+            bucket, low, high, own, node, copies = (rows.column(c).to_numpy() for c in [*CELL, "own", *names[:2]])
+            raw = rows.column("vector").to_pylist()
+            for pairs in _close_pairs(raw, ends, own, low != high, threshold):
+                is_linked = np.zeros(len(raw), bool)
+                is_linked[pairs] = True
+                linked = np.flatnonzero(is_linked)
+                # Buckets are worked out again only for linked vectors, for many cells at once.
+                codes = _codes([raw[i] for i in linked], rotations)
+                place = (np.cumsum(is_linked) - 1)[pairs]
+                one, other = place[_first_shared(codes, place, bucket[pairs[:, 0]])].T
+                weight, links = copies[linked], np.zeros(len(linked), np.int64)
+                np.add.at(links, one, weight[other])
+                np.add.at(links, other, weight[one])
+                columns = [node[linked], links, node[linked][lowest_linked(len(linked), one, other)]]
+                yield pa.RecordBatch.from_arrays([pa.array(c[links > 0]) for c in columns], ["node", "links", "root"])
+
+    # Most cells are small, so a task takes them from its sorted rows instead of one group at a time.
+    sorted_cells = cells.repartition(*CELL).sortWithinPartitions(*CELL)
+    found = written(sorted_cells.mapInArrow(compare, "node long, links long, root long"), "vector-links")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     edges = found.where("node != root").select(F.greatest("node", "root").alias("high"), F.least("node", "root").alias("low"))
     roots = connected_components(edges).withColumnRenamed("node", "member")

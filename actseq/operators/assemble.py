@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from actseq.functions.sequences import padded_sequences, real_length
+from actseq.functions.sequences import padded_sequences, real_length, sequence_length
 from actseq.schemas import DEFAULT_MAX_ACTIONS
 
 
@@ -96,6 +96,25 @@ def to_compact(training: DataFrame) -> DataFrame:
     )
 
 
+def compact_rows(joined: DataFrame) -> DataFrame:
+    """The rows of ``to_compact``, made from shown items with unpadded histories.
+
+    ``joined`` carries ``recent_actions``, null where the item found no history. No
+    padding is built, so none is shuffled.
+    """
+    history = F.col("recent_actions")
+    return joined.select(
+        "dt",
+        "customer_id",
+        "ranking_id",
+        F.col("item_id").alias("impression_item"),
+        encode_label(F.col("is_order")).alias("is_order"),
+        F.coalesce(history["item_id"], F.array().cast("array<bigint>")).alias("action_items"),
+        F.coalesce(history["action_type"], F.array().cast("array<int>")).alias("action_types"),
+        sequence_length(history).alias("history_len"),
+    )
+
+
 def from_compact(compact: DataFrame, max_actions: int = DEFAULT_MAX_ACTIONS) -> DataFrame:
     """Expand compact rows back to fixed-length zero-padded arrays."""
     n = F.coalesce(F.col("history_len"), F.size("action_types"))

@@ -28,6 +28,7 @@ from actseq.operators import impressions as I
 from actseq.plans import storage
 from actseq.plans.training import (
     anchor_histories,
+    build_compact_training_set,
     build_legacy_training_set,
     build_snapshot_training_set,
     build_training_set,
@@ -271,11 +272,11 @@ def future_leak_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_set_compact(spark: SparkSession, root: str) -> DataFrame:
-    return M.to_compact(build_training_set(_raw(spark, root), K, L))
+    return build_compact_training_set(_raw(spark, root), K, L)
 
 
 def sparse_sequences_roundtrip(spark: SparkSession, root: str) -> DataFrame:
-    return M.from_compact(M.to_compact(build_training_set(_raw(spark, root), K, L)), K)
+    return M.from_compact(build_compact_training_set(_raw(spark, root), K, L), K)
 
 
 def training_set_deltas(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from actseq.functions.time import literal_day_start
 from actseq.operators.actions import ACTION_LOG_SQL, unify_actions
-from actseq.operators.assemble import attach_history, pad_history, training_rows
+from actseq.operators.assemble import attach_history, compact_rows, pad_history, training_rows
 from actseq.operators.history import point_in_time_history, recent_history
 from actseq.operators.impressions import anchor_keys, flatten_impressions
 from actseq.schemas import DEFAULT_LOOKBACK_DAYS, DEFAULT_MAX_ACTIONS
@@ -67,6 +67,16 @@ def build_training_set(
     return training_rows(attach_history(items, padded, ["customer_id", "dt"]), max_actions)
 
 
+def build_compact_training_set(
+    raw: RawTables,
+    max_actions: int = DEFAULT_MAX_ACTIONS,
+    lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+) -> DataFrame:
+    """The training set without zero padding, each row with the length of its history."""
+    history = anchor_histories(raw, max_actions, lookback_days)
+    return compact_rows(attach_history(flatten_impressions(raw.impressions), history, ["customer_id", "dt"]))
+
+
 def build_snapshot_training_set(
     raw: RawTables,
     day: str,

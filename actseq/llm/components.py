@@ -27,17 +27,6 @@ def lowest_reachable(close: np.ndarray) -> np.ndarray:
     return root
 
 
-def lowest_linked(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For each of ``size`` rows, the first row that it reaches over the pairs (one, other)."""
-    root = np.arange(size)
-    while (root[one] != root[other]).any():
-        low = np.minimum(root[one], root[other])
-        np.minimum.at(root, one, low)
-        np.minimum.at(root, other, low)
-        root = root[root]
-    return root
-
-
 def _lowest_neighbour(near: DataFrame) -> DataFrame:
     return near.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("low"))
 

@@ -35,11 +35,19 @@ STRONG = [
 KINDS = [*(kind for kind, *_ in STRONG), "identifier", "value", "endpoint"]
 #: Parts of credentials that prove nothing alone.
 IDENTIFIER = re.compile(
-    r"\b(?:user(?:name)?|login|client_id|account)[\"']?\x20*[:=]\x20*[\"']?[\w.@-]{3,64}|\b[\w.+-]{1,64}@[\w-]{1,64}(?:\.[\w-]{1,64})+",
+    r"(?<![a-z0-9])(?:user(?:name)?|login|client_id|account(?:_?name)?)[\"']?\x20*[:=]\x20*[\"']?[\w.@-]{3,64}|\b[\w.+-]{1,64}@[\w-]{1,64}(?:\.[\w-]{1,64})+",
     re.I | re.A,
 )
 ENDPOINT = re.compile(r"\b[a-z][a-z0-9+]{1,15}://[^\s\"'<>]+|\b(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?::[0-9]{1,5})?\b", re.A)
-VALUE = re.compile(r"(?<![\w+/=-])(?=[\w+/-]*[0-9])(?=[\w+/-]*[a-z])(?=[\w+/-]*[A-Z])[\w+/-]{20,}={0,2}", re.A)
+#: Long mixed strings, but not the name that an identifier gives with ``name=value``.
+VALUE = re.compile(
+    r"(?<![\w+/-])(?=[\w+/-]*[0-9])(?=[\w+/-]*[a-z])(?=[\w+/-]*[A-Z])"
+    r"(?<!(?i:user=))(?<!(?i:username=))(?<!(?i:login=))(?<!(?i:client_id=))(?<!(?i:account=))(?<!(?i:accountname=))(?<!(?i:account_name=))"
+    r"[\w+/-]{20,}={0,2}",
+    re.A,
+)
+#: Shorter or plainer secrets that their name gives away.
+NAMED = re.compile(r"""(?<![a-z])(?:pass|pwd|(?:secret|secret_access|account)_?key)=["']?([^\s"'<>;&]{8,})""", re.I)
 _SCOPE = re.compile(r"\n\s*\n")
 
 Span = tuple[int, int, int]  # start, position of the kind in KINDS, end
@@ -73,11 +81,12 @@ def linked_spans(text: str, strong: list[Span]) -> list[Span]:
     for _, _, end in covered:
         reached.append(max(end, reached[-1] if reached else 0))
 
-    def weak(pattern: re.Pattern, kind: int) -> list[Span]:
-        spans = [(m.start(), kind, m.end()) for m in pattern.finditer(text)]
+    def weak(pattern: re.Pattern, kind: int, group: int = 0) -> list[Span]:
+        spans = [(m.start(group), kind, m.end(group)) for m in pattern.finditer(text)]
         return [s for s in spans if not (i := bisect_left(starts, s[2])) or reached[i - 1] <= s[0]]
 
-    values = weak(VALUE, 4)
+    # Where both patterns find a value, the longer span holds.
+    values = list({s[0]: s for s in sorted(weak(VALUE, 4) + weak(NAMED, 4, 1))}.values())
     if not values and not strong:
         return []
     companions = sorted(weak(IDENTIFIER, 3) + weak(ENDPOINT, 5) + [s for s in strong if s[1] == 1])

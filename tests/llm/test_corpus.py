@@ -14,6 +14,7 @@ from array import array
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from actseq.llm import (
@@ -210,6 +211,27 @@ def test_secrets_and_linked_parts():
     assert credentials.find_spans(None) == ([], []) and re.fullmatch("x*", credentials._masked("x" * 9, "#"))
 
 
+@pytest.mark.parametrize(
+    ("text", "secret"),
+    [  # made up for the test
+        ("aws_access_key_id=AKIA" + "Q7" * 8 + "\naws_secret_access_key={}", "wJ4/b+Xk9Z" * 4),
+        ("SECRET_KEY={}\nDB_USER=alice", "Zx9" * 8),
+        ("AccountName=shop;AccountKey={};EndpointSuffix=example.net", "aB3/" * 21 + "aQ=="),
+        ("user=alice pass={} host=10.0.0.7", "hunter-22"),
+    ],
+)
+def test_secrets_written_as_name_and_value(spark, text, secret):
+    text = text.format(secret)
+    at = text.index(secret)
+    assert (at, credentials.KINDS.index("value"), at + len(secret)) in credentials.find_spans(text)[1]
+    masked = spark.createDataFrame([(text,)], "text string").select(credentials.redacted(F.col("text"))).first()[0]
+    assert secret not in masked and "[secret]" in masked
+
+
+def test_a_long_identifier_is_not_its_own_secret():
+    assert credentials.find_spans("client_id=" + "Zx9" * 8)[1] == []
+
+
 def test_winnowing_keeps_rightmost_minima(monkeypatch):
     monkeypatch.setattr(winnowing, "PIECE", 100)
     for text in ["", "a", "ab" * 300, "x" * 90, _words(random.Random(6), 200)]:

@@ -5,21 +5,23 @@ access ids and long hexadecimal strings. A credential often comes in several par
 which none is telling alone: an identifier (user name, mail address or access id), a
 secret value and an endpoint (URL, host or IP address). Such parts are weak candidates.
 Within each scope, a paragraph, the intervals of secret values are joined with those of
-identifiers and endpoints that lie within ``REACH`` characters, and only parts that find
-their complement are reported.
+identifiers and endpoints, and only parts that find their complement are reported. In
+prose they must lie within ``REACH`` characters; in a block of settings, most of whose
+lines are a name and a value, the whole block is one context.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Characters between two parts of one credential at most.
+#: Characters between two parts of one credential in prose at most.
 REACH = 200
 #: (kind, pattern, group that must have the least length, least length), in order of report.
 STRONG = [
@@ -49,6 +51,9 @@ VALUE = re.compile(
 #: Shorter or plainer secrets that their name gives away.
 NAMED = re.compile(r"""(?<![a-z])(?:pass|pwd|(?:secret|secret_access|account)_?key)=["']?([^\s"'<>;&]{8,})""", re.I)
 _SCOPE = re.compile(r"\n\s*\n")
+_SETTING = re.compile(
+    r"""[ \t]*(?:export[ \t]+|-[ \t]+)?["']?[\w.-]+["']?[ \t]*[:=][ \t]*(?:"[^"]*"|'[^']*'|[^\s"']\S*)?[ \t]*[,;]?[ \t]*(?:\#.*)?"""
+)
 
 Span = tuple[int, int, int]  # start, position of the kind in KINDS, end
 
@@ -60,17 +65,26 @@ def strong_spans(text: str) -> list[Span]:
     return found
 
 
-def near(spans: list[Span], others: list[Span], cuts: list[int]) -> Iterator[Span]:
-    """Those of ``spans`` with one of ``others`` within reach and in the same scope; sorted input."""
+def is_settings(block: str) -> bool:
+    """Whether a block has several lines and most of them are a name and a value."""
+    lines = [line for line in block.splitlines() if line.strip()]
+    return len(lines) > 1 and 2 * sum(_SETTING.fullmatch(line) is not None for line in lines) > len(lines)
+
+
+def near(spans: list[Span], others: list[Span], cuts: list[int], settings: Callable[[int], bool]) -> Iterator[Span]:
+    """Those of ``spans`` with one of ``others`` in the same scope and, in prose, within reach; sorted input."""
     starts = [s[0] for s in others]
     longest = max((s[2] - s[0] for s in others), default=0)
     for span in spans:
         scope = bisect_right(cuts, span[0])
-        low = max(cuts[scope - 1] if scope else 0, span[0] - REACH - longest)
+        first = cuts[scope - 1] if scope else 0
+        low = max(first, span[0] - REACH - longest)
         high = min(cuts[scope] if scope < len(cuts) else span[2] + REACH, span[2] + REACH)
         candidates = range(bisect_left(starts, low), bisect_right(starts, high))
         if any(others[i][2] >= span[0] - REACH for i in candidates):
             yield span
+        elif (i := bisect_left(starts, first)) < len(starts) and bisect_right(cuts, starts[i]) == scope and settings(scope):
+            yield span
 
 
 def linked_spans(text: str, strong: list[Span]) -> list[Span]:
@@ -92,7 +106,13 @@ def linked_spans(text: str, strong: list[Span]) -> list[Span]:
     companions = sorted(weak(IDENTIFIER, 3) + weak(ENDPOINT, 5) + [s for s in strong if s[1] == 1])
     cuts = [m.start() for m in _SCOPE.finditer(text)]
     secrets = sorted(values + [s for s in strong if s[1] != 1])
-    return [*near(values, companions, cuts), *(s for s in near(companions, secrets, cuts) if s[1] != 1)]
+
+    @cache
+    def settings(scope: int) -> bool:
+        return is_settings(text[cuts[scope - 1] if scope else 0 : cuts[scope] if scope < len(cuts) else None])
+
+    found = near(companions, secrets, cuts, settings)
+    return [*near(values, companions, cuts, settings), *(s for s in found if s[1] != 1)]
 
 
 def find_spans(text: str | None) -> tuple[list[Span], list[Span]]:

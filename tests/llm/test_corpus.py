@@ -228,6 +228,16 @@ def test_secrets_written_as_name_and_value(spark, text, secret):
     assert secret not in masked and "[secret]" in masked
 
 
+def test_parts_at_both_ends_of_a_settings_block_belong_together():
+    lines = [f"option_{i} = {i}" for i in range(40)]
+    value = "Zx9" * 8  # made up for the test
+    spans = credentials.find_spans("\n".join(["user = alice", *lines, f'key = "{value}"']))[1]
+    assert [credentials.KINDS[k] for _, k, _ in spans] == ["identifier", "value"]
+    assert credentials.find_spans("\n".join(["user = alice", *lines, "", f'key = "{value}"']))[1] == []
+    prose = ["and so the story went on, as stories do"] * 40
+    assert credentials.find_spans("\n".join(["user = alice", *prose, f'key = "{value}"']))[1] == []
+
+
 def test_a_long_identifier_is_not_its_own_secret():
     assert credentials.find_spans("client_id=" + "Zx9" * 8)[1] == []
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actseq.llm import credentials, language, packing, quality, queries, simhash
-from actseq.llm.tables import read_table
+from actseq.llm.tables import read_table, written
 from actseq.session import new_run_folder
 
 
@@ -28,12 +28,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates.
+    """Keep one document of each group of near-duplicates, that with the smallest id.
 
-    Documents without an id stay. Rows that share an id stay or go together.
+    Of rows that share this id, and of groups without any id, the first row stays.
     """
-    others = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    rows = written(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_number")
+    groups = simhash.near_duplicates(rows.select(place.alias("place"), "text"), id_col="place")
+    others = groups.where("doc_id != component_id").select("doc_id.row_number")
+    return rows.join(others, "row_number", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from actseq.llm.tables import keyed_texts
+from actseq.llm.tables import id_field, keyed_texts
 
 GRAM = 16
 WINDOW = 40
@@ -88,6 +88,24 @@ def written_out(hashes: np.ndarray) -> str:
     return hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes().hex()
 
 
+def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, hashes, positions) per row of ``docs``: the kept hashes and where their runs begin.
+
+    Positions count characters from 0. Null and empty texts have empty arrays.
+    """
+    docs = keyed_texts(docs, id_col, text_col)
+    fields = StructType([id_field(docs), *StructType.fromDDL("hashes array<long>, positions array<long>")])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [winnow(t.as_py() or "") for t in batch.column(1)]
+            hashes = pa.array([h.astype(np.int64) for h, _ in found], pa.list_(pa.int64()))
+            places = pa.array([p for _, p in found], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), hashes, places], fields.names)
+
+    return docs.mapInArrow(run, fields)
+
+
 def half_replaced(text: str, following: str) -> str:
     """``text`` with its last half replaced by as many characters of the following text."""
     half = len(text) // 2

@@ -258,6 +258,17 @@ def test_winnowing_keeps_rightmost_minima(monkeypatch):
         assert winnowing.winnow(text)[1].tolist() == want
 
 
+def test_positions_say_where_texts_match(spark, odd):
+    shared, rng = _words(random.Random(9), 40), random.Random(10)
+    texts = [_words(rng, 30) + shared, _words(rng, 50) + shared]
+    one, other = winnowing.fingerprints(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).sort("doc_id").collect()
+    places = dict(zip(other.hashes, other.positions, strict=True))
+    both = [(p, places[h]) for h, p in zip(one.hashes, one.positions, strict=True) if h in places]
+    assert both and all(texts[0][a : a + winnowing.GRAM] == texts[1][b : b + winnowing.GRAM] for a, b in both)
+    rows = winnowing.fingerprints(odd).collect()
+    assert len(rows) == odd.count() and all(len(r.hashes) == len(r.positions) for r in rows)
+
+
 def test_fingerprints_compare_with_the_next_document(spark, odd):
     rng = random.Random(7)
     texts = {3 * i: _words(rng, rng.randint(0, 80)) for i in range(60)}

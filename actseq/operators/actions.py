@@ -111,6 +111,19 @@ def invalid_reason() -> Column:
     )
 
 
+def dropped_counts() -> list[Column]:
+    """Aggregates over tagged actions: the invalid rows of each source."""
+
+    def dropped(code: int) -> Column:
+        return F.sum(F.when(~is_valid_action() & (F.col("action_type") == code), 1).otherwise(0))
+
+    return [
+        dropped(S.CLICK).alias("dropped_clicks"),
+        dropped(S.CART_ADD).alias("dropped_cart_adds"),
+        dropped(S.ORDER).alias("dropped_orders"),
+    ]
+
+
 def unify_actions(
     clicks: DataFrame,
     carts: DataFrame,
@@ -127,17 +140,7 @@ def unify_actions(
     """
     tagged = tag_action_types(clicks, carts, orders)
     if observation is not None:
-        invalid = ~is_valid_action()
-
-        def dropped(code: int) -> Column:
-            return F.sum(F.when(invalid & (F.col("action_type") == code), 1).otherwise(0))
-
-        tagged = tagged.observe(
-            observation,
-            dropped(S.CLICK).alias("dropped_clicks"),
-            dropped(S.CART_ADD).alias("dropped_cart_adds"),
-            dropped(S.ORDER).alias("dropped_orders"),
-        )
+        tagged = tagged.observe(observation, *dropped_counts())
     return tagged.filter(is_valid_action())
 
 

@@ -158,6 +158,15 @@ def test_run_metrics_equal_rows_and_report(spark):
     assert sum(run.dropped.values()) == invalid
 
 
+def test_run_metrics_without_impressions_count_dropped_rows(spark):
+    clicks = [("2023-01-01", None, 101, ts("2023-01-01 10:00:00")), ("2023-01-01", 1, 101, ts("2023-01-01 10:00:00"))]
+    for impressions in ([], [("2023-01-10", "ranking1", 1, [])]):
+        raw = raw_tables(spark, impressions, clicks)
+        run = storage.run_training_set(spark, raw, new_run_folder(spark, "test-run"))
+        assert (run.total_records, run.rows.count()) == (0, 0)
+        assert run.dropped == {"dropped_clicks": 1, "dropped_cart_adds": 0, "dropped_orders": 0}
+
+
 def test_stage_volumes_of_empty_tables(spark):
     raw = raw_tables(spark)
     rows = stage_volume_audit(*raw.actions(), raw.impressions, build_training_set(raw)).collect()

@@ -6,6 +6,7 @@ import glob
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from actseq import schemas as S
@@ -150,6 +151,26 @@ def test_daily_run_rerun_is_stable(spark):
     assert rows_of(second) == rows
 
 
+def test_daily_append_continues_with_unprocessed_days(spark, monkeypatch):
+    days = storage.raw_action_days(spark, SMALL)[:3]
+    out, written = new_run_folder(spark, "test-resume"), []
+
+    def load(spark, root, batch, own=storage.load_days_in):
+        if len(written) == 2 and "stop" not in written:
+            written.append("stop")
+            raise InterruptedError
+        written.extend(batch)
+        return own(spark, root, batch)
+
+    monkeypatch.setattr(storage, "load_days_in", load)
+    with pytest.raises(InterruptedError):
+        storage.append_action_log_days(spark, SMALL, out, days, 1, run_id="a")
+    resumed = rows_of(storage.append_action_log_days(spark, SMALL, out, days, 1, run_id="a"))
+    assert written == [*days[:2], "stop", days[2]]
+    assert rows_of(storage.append_action_log_days(spark, SMALL, out, days, 3, run_id="b")) == resumed
+    assert written[4:] == days
+
+
 def test_run_metrics_equal_rows_and_report(spark):
     raw = RawTables.load(spark, SMALL)
     run = storage.run_training_set(spark, raw, new_run_folder(spark, "test-run"))

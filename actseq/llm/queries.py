@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actseq.llm import (
+    balltrees,
     credentials,
+    filteraudit,
     language,
+    lexical,
     packing,
     pieces,
     quality,
@@ -144,3 +147,34 @@ def token_file_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
     files = tokenfiles.read_token_files(spark, path)
     return files.select("doc_id", "start", "n_tokens", F.arrow_udf(checksum, "long")("ids").alias("ids_crc32"))
+
+
+def corpus_filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """How five filters of the documents act together, per language and order of the filters.
+
+    A fails short texts, B repetitive ones, C texts in capitals, D texts with symbols of
+    markup or code, and E repeated texts.
+    """
+    text = F.col("text")
+    words = F.array_remove(F.split(text, r"[ \t-\r]+"), "")
+    failures = {
+        "A": F.size(words) < 100,
+        "B": 100 * F.size(F.array_distinct(words)) < 80 * F.size(words),
+        "C": 100 * F.length(F.regexp_replace(text, "[^A-Z]+", "")) > 10 * F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+    }
+    documents, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    return filteraudit.filter_interactions(documents, failures, "E", labels)
+
+
+def embedding_products(spark: SparkSession, root: str) -> DataFrame:
+    """The five largest inner products of every fiftieth embedding, on a grid of 1/256."""
+    grid = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * 256)))
+    vectors = read_table(spark, root, "embeddings").select("vec_id", grid.alias("embedding"))
+    found = balltrees.largest_products(vectors, F.col("vec_id") % 50 == 0)
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
+def benchmark_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that best match the words of each benchmark item."""
+    return lexical.best_documents(lexical.build_index(read_table(spark, root, "documents")), read_table(spark, root, "benchmark"))

@@ -48,16 +48,18 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def hashed_words(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(row, hash, length) arrays of the words between ASCII white space, piece by piece."""
+def hashed_words(
+    data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACE
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(row, hash, length) arrays of the words between ``breaks``, ASCII white space by default, piece by piece."""
     at = 0
     while at < len(data):
         to = min(at + PIECE, len(data))
-        while to < len(data) and not SPACE[data[to - 1]]:  # end after white space
-            gap = np.flatnonzero(SPACE[data[to : to + 4096]])
+        while to < len(data) and not breaks[data[to - 1]]:  # end after a break
+            gap = np.flatnonzero(breaks[data[to : to + 4096]])
             to = to + int(gap[0]) + 1 if len(gap) else min(to + 4096, len(data))
         part = data[at:to]
-        solid = ~SPACE[part]
+        solid = ~breaks[part]
         edge = np.zeros(len(part) + 1, bool)
         inside = offsets[np.searchsorted(offsets, at) : np.searchsorted(offsets, to)] - at
         edge[inside] = True

@@ -39,6 +39,12 @@ def parse_day(c: Column | str) -> Column:
     return F.date_format(day, "yyyy-MM-dd")
 
 
+def strict_date(c: Column | str) -> Column:
+    """The date of ``YYYY-MM-DD`` text; null for any other text."""
+    text = _col(c).cast("string")
+    return F.when(text.rlike(DAY_TEXT_PATTERN), text.try_cast("date"))
+
+
 def day_start(day: Column | str, minus_days: int | Column = 0) -> Column:
     """Midnight (``timestamp_ntz``) of ``day`` minus ``minus_days`` days.
 

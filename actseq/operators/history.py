@@ -73,7 +73,7 @@ def salt_column(salts: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in ACTION_KEYS]), F.lit(salts))
 
 
-def _day_limited(actions: DataFrame, max_actions: int, salts: int) -> DataFrame:
+def day_limited(actions: DataFrame, max_actions: int, salts: int) -> DataFrame:
     """Per (customer, day) the ``max_actions`` newest rows, with ``r`` = rank in the day.
 
     With ``salts > 1`` a first top-K runs per (customer, day, salt), so even one
@@ -138,7 +138,7 @@ def top_k_actions_salted(
     """
     if salts < 1:
         raise ValueError("salts must be >= 1")
-    kept = _day_limited(actions, max_actions, salts)
+    kept = day_limited(actions, max_actions, salts)
     daily = kept.groupBy("customer_id", "day").agg(F.count(F.lit(1)).alias("n"))
     w_later = Window.partitionBy("customer_id").orderBy(F.col("day").desc())
     daily = (
@@ -231,7 +231,7 @@ def history_index(
     be written once and reused by many anchor batches.
     """
     K = max_actions
-    kept = _day_limited(
+    kept = day_limited(
         actions.select("customer_id", "timestamp", "action_type", "item_id"), K, salts
     )
     daily = kept.groupBy("customer_id", "day").agg(F.count(F.lit(1)).alias("n"))
@@ -259,7 +259,7 @@ def anchor_bounds(
     the same day, so they see only earlier days. The pass per customer covers
     calendar days and anchor days only, never individual actions.
     """
-    a_day = F.to_date("dt")
+    a_day = F.col("dt").try_cast("date")
 
     def probe_cols(key: Column, side: str) -> list[Column]:
         return [

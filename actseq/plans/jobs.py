@@ -23,6 +23,7 @@ from actseq.functions.sequences import padded_sequences
 from actseq.operators import actions as A
 from actseq.operators import assemble as M
 from actseq.operators import audit as Q
+from actseq.operators import coverage as C
 from actseq.operators import history as H
 from actseq.operators import impressions as I
 from actseq.plans import storage
@@ -32,8 +33,10 @@ from actseq.plans.training import (
     build_legacy_training_set,
     build_snapshot_training_set,
     build_training_set,
+    needed_actions,
 )
 from actseq.session import new_run_folder
+from actseq.sources import daily
 from actseq.sources.raw import RawTables, load_table, table_path, typed_source_report
 from actseq.streaming import ingest, rolling
 from actseq.streaming import training as streamed
@@ -132,6 +135,16 @@ def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
     return Q.duplicate_row_report({t: load_table(spark, root, t) for t in S.RAW_TABLES})
 
 
+def raw_logs_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Store the four raw tables by day, for jobs over day ranges, and count what was stored."""
+    folder, stored = new_run_folder(spark, "raw-by-day"), {}
+    for table in S.RAW_TABLES:
+        path = table_path(folder, table)
+        daily.store_by_day(load_table(spark, root, table), path, table)
+        stored[table] = daily.read_by_raw_day(spark, path, table)
+    return daily.stored_day_counts(stored)
+
+
 # ---------------------------------------------------------------------------
 # Impressions
 
@@ -297,6 +310,17 @@ def delta_history_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return M.training_rows(joined, K)
 
 
+def training_set_item_coverage(spark: SparkSession, root: str) -> DataFrame:
+    raw = _raw(spark, root)
+    actions = needed_actions(A.unify_actions(*raw.actions()), raw.impressions, L)
+    return C.item_coverage(actions, raw.impressions, load_table(spark, root, S.CATALOGUE), K, L, SALTS)
+
+
+def label_order_audit(spark: SparkSession, root: str) -> DataFrame:
+    raw = _raw(spark, root)
+    return C.label_order_audit(raw.impressions, raw.orders)
+
+
 # ---------------------------------------------------------------------------
 # Written outputs
 

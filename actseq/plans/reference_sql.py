@@ -362,3 +362,26 @@ SELECT customer_id,
 FROM ranked WHERE rn <= 1000 GROUP BY customer_id
 """
 
+ITEM_COVERAGE_SQL = f"""
+WITH known AS (SELECT DISTINCT config_id FROM product_catalogue),
+s AS (
+  SELECT dt, count(*) AS shown_items,
+         count_if(item_id IS NULL OR item_id NOT IN (SELECT config_id FROM known)) AS unknown_shown_items
+  FROM ({SHOWN_ITEMS_SQL}) GROUP BY dt
+), h AS (
+  SELECT dt, count(*) AS history_items,
+         count_if(item_id NOT IN (SELECT config_id FROM known)) AS unknown_history_items
+  FROM ({ANCHOR_HISTORY_ENTRIES_SQL}) GROUP BY dt
+)
+SELECT dt, shown_items, unknown_shown_items::BIGINT AS unknown_shown_items,
+       coalesce(history_items, 0)::BIGINT AS history_items,
+       coalesce(unknown_history_items, 0)::BIGINT AS unknown_history_items
+FROM s LEFT JOIN h USING (dt)
+"""
+
+RAW_ROWS_BY_DAY_SQL = """
+SELECT 'impression_rankings' AS table_name, dt AS day, count(*) AS rows FROM impression_rankings GROUP BY dt
+UNION ALL SELECT 'click_events', dt, count(*) FROM click_events GROUP BY dt
+UNION ALL SELECT 'cart_adds', dt, count(*) FROM cart_adds GROUP BY dt
+UNION ALL SELECT 'order_items', order_date, count(*) FROM order_items GROUP BY order_date
+"""

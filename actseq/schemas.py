@@ -22,6 +22,7 @@ CARTS = "cart_adds"
 ORDERS = "order_items"
 ACTION_TABLES = (CLICKS, CARTS, ORDERS)
 RAW_TABLES = (IMPRESSIONS, CLICKS, CARTS, ORDERS)
+CATALOGUE = "product_catalogue"
 
 IMPRESSION_ELEMENT = T.StructType(
     [

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from actseq import schemas as S
 from actseq.functions.time import DAY_TEXT_PATTERN, parse_datetime_text
+from actseq.sources.daily import is_stored_by_day, read_by_raw_day
 
 
 class MissingColumnError(ValueError):
@@ -29,8 +30,11 @@ def table_path(root: str, table: str) -> str:
 
 
 def load_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read a raw table as stored; ``enforce_schema`` types it."""
-    return spark.read.parquet(table_path(root, table))
+    """Read a raw table as stored, by day or not; ``enforce_schema`` types it."""
+    path = table_path(root, table)
+    if table in S.PARTITION_DAY and is_stored_by_day(spark, path, table):
+        return read_by_raw_day(spark, path, table)
+    return spark.read.parquet(path)
 
 
 def _field_type(schema: T.StructType, name: str) -> T.DataType | None:

@@ -119,12 +119,39 @@ def recency_rank(actions: DataFrame) -> DataFrame:
     )
 
 
-def top_k_actions(actions: DataFrame, max_actions: int = DEFAULT_MAX_ACTIONS) -> DataFrame:
+def newest_actions(actions: DataFrame, max_actions: int = DEFAULT_MAX_ACTIONS) -> DataFrame:
+    """Each customer's ``max_actions`` newest actions with their rank, by one window per customer.
+
+    For tables in which no customer holds more actions than a task can sort.
+    """
+    newest = Window.partitionBy("customer_id").orderBy(*recency_order())
+    ranked = actions.withColumn("rank", F.row_number().over(newest)).filter(F.col("rank") <= max_actions)
+    return ranked.select("customer_id", "timestamp", "item_id", "action_type", "rank")
+
+
+def busy_customers(actions: DataFrame, share: float = 0.01) -> list[int]:
+    """Every customer with ``share`` of all actions or more, and perhaps a few just below it.
+
+    One pass with a frequent-items sketch, whose counts are off by far less than the share.
+    At most ``1 / share`` customers can be that busy, so the list is bounded.
+    """
+    most = int(1.1 / share) + 1
+    found, total = actions.agg(F.expr(f"approx_top_k(customer_id, {most}, {100 * most})"), F.count(F.lit(1))).first()
+    return sorted(row["item"] for row in found or [] if row["count"] >= share * total)
+
+
+def top_k_actions(actions: DataFrame, max_actions: int = DEFAULT_MAX_ACTIONS, salts: int = 16) -> DataFrame:
     """Each customer's ``max_actions`` newest actions with their rank.
 
-    No window ranks all actions of a customer, so a very active one is shared by many tasks.
+    Only busy customers, found beforehand, take the longer way that shares one customer's
+    actions among many tasks; the others are ranked by one window after one shuffle.
     """
-    return top_k_actions_salted(actions, max_actions)
+    busy = busy_customers(actions)
+    if not busy:
+        return newest_actions(actions, max_actions)
+    is_busy = F.col("customer_id").isin(busy)
+    others = newest_actions(actions.where(~is_busy), max_actions)
+    return others.union(top_k_actions_salted(actions.where(is_busy), max_actions, salts))
 
 
 def top_k_actions_salted(
@@ -184,11 +211,11 @@ def recent_history(
 ) -> DataFrame:
     """Snapshot: per customer, the K newest actions of ``[day - L, day)``, unpadded.
 
-    ``strict=False`` drops the upper bound (the legacy leak). ``salts`` spreads a
+    ``strict=False`` drops the upper bound (the legacy leak). ``salts`` spreads a busy
     customer's actions of one day over that many tasks.
     """
     window = history_window(actions, day, lookback_days, strict)
-    return collect_history(top_k_actions_salted(window, max_actions, salts))
+    return collect_history(top_k_actions(window, max_actions, salts))
 
 
 # ---------------------------------------------------------------------------

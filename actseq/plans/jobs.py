@@ -271,7 +271,8 @@ def training_set_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def training_set_day_summary(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw(spark, root)
-    return Q.training_set_day_summary(build_training_set(raw, K, L), raw.impressions)
+    actions = needed_actions(A.unify_actions(*raw.actions()), raw.impressions, L)
+    return Q.training_set_day_summary(actions, raw.impressions, K, L)
 
 
 def truncated_histories(spark: SparkSession, root: str) -> DataFrame:
@@ -364,7 +365,7 @@ def streaming_action_log_ingest(spark: SparkSession, root: str) -> DataFrame:
     sources = {t: stream_path(root, t) for t in S.ACTION_TABLES}
     query = ingest.start_action_log_ingest(spark, sources, f"{run}/log", f"{run}/checkpoint")
     query.awaitTermination()
-    return spark.read.schema(S.ACTION_LOG_SCHEMA).parquet(f"{run}/log")
+    return ingest.read_ingested_log(spark, f"{run}/log")
 
 
 def streaming_training_set(spark: SparkSession, root: str) -> DataFrame:

@@ -135,6 +135,14 @@ def day_range_filter(table: str, first_day: str, last_day: str) -> Column:
     return (part >= F.lit(first_day)) & (part <= F.lit(last_day)) & part.rlike(DAY_TEXT_PATTERN)
 
 
+def is_day(text: str | None) -> bool:
+    """Whether ``text`` is a date written ``YYYY-MM-DD``."""
+    try:
+        return text is not None and date.fromisoformat(text).isoformat() == text
+    except ValueError:
+        return False
+
+
 def shift_day(day: str, days: int) -> str:
     """``day`` (YYYY-MM-DD) moved by ``days`` days, as text."""
     return (date.fromisoformat(day) + timedelta(days=days)).isoformat()

@@ -15,15 +15,17 @@ too.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from actseq import schemas as S
-from actseq.operators.actions import unify_actions
-from actseq.operators.history import collect_history, top_k_actions
+from actseq.functions.sequences import recency_order
+from actseq.functions.time import parse_day
+from actseq.operators.actions import is_valid_action, tag_action_types
+from actseq.operators.history import collect_history, newest_actions
 from actseq.session import new_run_folder
-from actseq.sources.raw import RawTables, shift_day
+from actseq.sources.raw import RawTables, is_day, shift_day
 
 STATE_COLUMNS = ["customer_id", "timestamp", "action_type", "item_id"]
 VERSIONS = "versions"
@@ -58,13 +60,20 @@ def _version(state_path: str, day: str) -> str:
     return f"{state_path.rstrip('/')}/{VERSIONS}/day={day}"
 
 
-def stage_arrivals(actions: DataFrame, folder: str) -> None:
-    """Write valid actions once, one folder per arrival day (their partition day ``dt``).
+UNDATED = "undated"
+
+
+def stage_arrivals(raw: RawTables, folder: str) -> None:
+    """Write the valid actions of ``raw`` once, one folder per raw partition day.
 
     This is the layout a daily feed arrives in; each merge then reads exactly
-    one day's folder instead of scanning the raw tables again.
+    one day's folder instead of scanning the raw tables again. Partitions whose
+    day is no date share a folder of their own.
     """
-    actions.repartition("dt").write.mode("overwrite").partitionBy("dt").parquet(folder)
+    actions = tag_action_types(*raw.actions(), keep_raw=True).filter(is_valid_action())
+    day = F.coalesce(parse_day("raw_day"), F.lit(UNDATED))
+    actions = actions.select(*STATE_COLUMNS, day.alias("dt"))
+    actions.hint("rebalance", "dt").write.mode("overwrite").partitionBy("dt").parquet(folder)
 
 
 def _arrivals(spark: SparkSession, folder: str, day: str) -> DataFrame:
@@ -86,23 +95,25 @@ def merge_day(
 
     One shuffle by customer: the previous entries and the day's arrivals are
     ranked together, expired entries are dropped, the K newest in the window
-    are kept, and future-dated entries wait for their day.
+    are kept, and future-dated entries wait for their day. A customer has at most
+    K entries in the state and one day's arrivals, so one window ranks them.
     """
     cand = new_actions.select(*STATE_COLUMNS)
     if previous is not None:
         cand = previous.select(*STATE_COLUMNS).unionByName(cand)
     next_day = shift_day(day, 1)
     lo, hi = _midnight(shift_day(next_day, -lookback_days)), _midnight(next_day)
-    in_window = cand.filter((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
-    kept = top_k_actions(in_window, max_actions).select(*STATE_COLUMNS)
-    return kept.unionByName(cand.filter(F.col("timestamp") >= hi))
+    cand = cand.filter(F.col("timestamp") >= lo).withColumn("future", F.col("timestamp") >= hi)
+    newest = Window.partitionBy("customer_id", "future").orderBy(*recency_order())
+    ranked = cand.withColumn("rank", F.row_number().over(newest))
+    return ranked.filter(F.col("future") | (F.col("rank") <= max_actions)).select(*STATE_COLUMNS)
 
 
 def published_state(entries: DataFrame, day: str, max_actions: int) -> DataFrame:
     """The state table after ``day``: one row per customer with its ordered history."""
     hi = F.lit(shift_day(day, 1)).cast("date").cast("timestamp_ntz")
     current = entries.filter(F.col("timestamp") < hi)
-    return collect_history(top_k_actions(current, max_actions))
+    return collect_history(newest_actions(current, max_actions))
 
 
 def roll_history_state(
@@ -117,20 +128,23 @@ def roll_history_state(
 
     Valid actions are first staged by arrival day in a scratch folder of this
     run, removed at the end. Days up to the last merged one are skipped, so a
-    restarted run resumes where the last one stopped. Each merged day is one write job that reads the previous version, which
-    also cuts the lineage. Returns the published state after the last merged
-    day, or ``None`` when nothing was merged yet.
+    restarted run resumes where the last one stopped. Each merged
+    day is one write job that reads the previous version, which also
+    cuts the lineage. Actions whose partition day is no date join the first day
+    that is merged; texts in ``days`` that are no date name no day of their own.
+    Returns the published state after the last merged day, or ``None`` when
+    nothing was merged yet.
     """
     done = merged_days(spark, state_path)
     last = done[-1] if done else None
-    todo = [d for d in sorted(set(days)) if last is None or d > last]
+    todo = [d for d in sorted(filter(is_day, set(days))) if last is None or d > last]
     previous = None
     if last is not None:
         previous = spark.read.schema(_ARRIVAL_SCHEMA).parquet(_version(state_path, last))
     if not todo:
         return None if last is None else published_state(previous, last, max_actions)
     arrivals = new_run_folder(spark, ARRIVALS)
-    stage_arrivals(unify_actions(*raw.actions()), arrivals)
+    stage_arrivals(raw, arrivals)
     staged = set(_staged_days(spark, arrivals))
     written_now: list[str] = []
     for day in todo:
@@ -139,6 +153,8 @@ def roll_history_state(
             if day in staged
             else spark.createDataFrame([], _ARRIVAL_SCHEMA)
         )
+        if previous is None and UNDATED in staged:
+            new = new.unionByName(_arrivals(spark, arrivals, UNDATED))
         entries = merge_day(previous, new, day, max_actions, lookback_days)
         entries.write.mode("overwrite").parquet(_version(state_path, day))
         if written_now:

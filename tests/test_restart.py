@@ -177,6 +177,7 @@ def test_run_metrics_equal_rows_and_report(spark):
     assert run.total_records == run.rows.count() > 0
     invalid = invalid_action_report(*raw.actions()).groupBy().sum("rows").first()[0]
     assert sum(run.dropped.values()) == invalid
+    assert set(run.seconds) == {"plan", "write", "count"} and all(s > 0 for s in run.seconds.values())
 
 
 def test_run_metrics_without_impressions_count_dropped_rows(spark):

@@ -26,7 +26,7 @@ from actseq.operators import audit as Q
 from actseq.operators import coverage as C
 from actseq.operators import history as H
 from actseq.operators import impressions as I
-from actseq.plans import storage
+from actseq.plans import mornings, storage
 from actseq.plans.training import (
     anchor_histories,
     build_compact_training_set,
@@ -37,7 +37,7 @@ from actseq.plans.training import (
 )
 from actseq.session import new_run_folder
 from actseq.sources import daily
-from actseq.sources.raw import RawTables, load_table, table_path, typed_source_report
+from actseq.sources.raw import RawTables, load_table, shift_day, table_path, typed_source_report
 from actseq.streaming import ingest, rolling
 from actseq.streaming import training as streamed
 
@@ -394,3 +394,9 @@ def stream_path(root: str, table: str) -> str:
     """Stream source path of a raw table: its file or folder, matched by a glob."""
     return table_path(root, table) + "*"
 
+
+def training_set_morning_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The seven latest impression days, each as built in its morning from the stored state."""
+    _, last = impression_day_span(spark, root)
+    run, days = new_run_folder(spark, "training-set-mornings"), [shift_day(last, i) for i in range(-6, 1)]
+    return mornings.run_mornings(spark, _raw(spark, root), f"{run}/state", f"{run}/rows", days, K, L)

@@ -385,3 +385,30 @@ UNION ALL SELECT 'click_events', dt, count(*) FROM click_events GROUP BY dt
 UNION ALL SELECT 'cart_adds', dt, count(*) FROM cart_adds GROUP BY dt
 UNION ALL SELECT 'order_items', order_date, count(*) FROM order_items GROUP BY order_date
 """
+
+MORNING_RUNS_SQL = f"""
+WITH actions AS (
+  SELECT customer_id, item_id, click_time AS ts, 1 AS kind, dt AS landed FROM click_events
+  UNION ALL SELECT customer_id, config_id, occurred_at, 2, dt FROM cart_adds
+  UNION ALL SELECT customer_id, config_id, {ORDER_TIME_SQL}, 3, order_date FROM order_items
+), days AS (
+  SELECT * FROM impression_rankings
+  WHERE CAST(dt AS DATE) > (SELECT max(CAST(dt AS DATE)) - 7 FROM impression_rankings)
+), entries AS (
+  SELECT a.customer_id, a.dt, x.item_id, x.kind,
+         row_number() OVER (PARTITION BY a.customer_id, a.dt ORDER BY x.ts DESC, x.kind DESC, x.item_id DESC) AS rn
+  FROM (SELECT DISTINCT customer_id, dt FROM days WHERE len(impressions) > 0) a
+  JOIN actions x ON x.customer_id = a.customer_id AND x.item_id IS NOT NULL
+   AND x.ts >= CAST(CAST(a.dt AS DATE) - 365 AS TIMESTAMP) AND x.ts < CAST(CAST(a.dt AS DATE) AS TIMESTAMP)
+   AND coalesce(try_cast(x.landed AS DATE) < CAST(a.dt AS DATE), true)
+), hist AS (
+  SELECT customer_id, dt, list(item_id ORDER BY rn) AS items, list(kind ORDER BY rn) AS types
+  FROM entries WHERE rn <= 1000 GROUP BY ALL
+)
+SELECT i.dt, i.customer_id, i.ranking_id, i.e.item_id AS impression_item,
+       CASE WHEN i.e.is_order THEN 1 ELSE 0 END AS is_order,
+       list_resize(coalesce(h.items, []::BIGINT[]), 1000, 0::BIGINT) AS action_items,
+       list_resize(coalesce(h.types, []::INTEGER[]), 1000, 0::INTEGER) AS action_types
+FROM (SELECT dt, ranking_id, customer_id, unnest(impressions) AS e FROM days) i
+LEFT JOIN hist h ON h.customer_id = i.customer_id AND h.dt = i.dt
+"""

@@ -23,7 +23,7 @@ from actseq import schemas as S
 from actseq.functions.sequences import recency_order
 from actseq.functions.time import parse_day
 from actseq.operators.actions import is_valid_action, tag_action_types
-from actseq.operators.history import collect_history, newest_actions
+from actseq.operators.history import collect_history, newest_actions, top_k_actions
 from actseq.session import new_run_folder
 from actseq.sources.raw import RawTables, is_day, shift_day
 
@@ -63,16 +63,24 @@ def _version(state_path: str, day: str) -> str:
 UNDATED = "undated"
 
 
-def stage_arrivals(raw: RawTables, folder: str) -> None:
+def landed_actions(raw: RawTables) -> DataFrame:
+    """Valid actions with their raw partition day as ``dt``, ``UNDATED`` if it is no date."""
+    actions = tag_action_types(*raw.actions(), keep_raw=True).filter(is_valid_action())
+    return actions.select(*STATE_COLUMNS, F.coalesce(parse_day("raw_day"), F.lit(UNDATED)).alias("dt"))
+
+
+def stage_arrivals(raw: RawTables, folder: str, first_day: str | None = None) -> None:
     """Write the valid actions of ``raw`` once, one folder per raw partition day.
 
     This is the layout a daily feed arrives in; each merge then reads exactly
     one day's folder instead of scanning the raw tables again. Partitions whose
-    day is no date share a folder of their own.
+    day is no date share a folder of their own. With ``first_day``, earlier
+    partitions aren't read.
     """
-    actions = tag_action_types(*raw.actions(), keep_raw=True).filter(is_valid_action())
-    day = F.coalesce(parse_day("raw_day"), F.lit(UNDATED))
-    actions = actions.select(*STATE_COLUMNS, day.alias("dt"))
+    if first_day is not None:
+        days = {S.CLICKS: raw.clicks, S.CARTS: raw.carts, S.ORDERS: raw.orders}
+        raw = RawTables(raw.impressions, *(df.filter(F.col(S.PARTITION_DAY[t]) >= first_day) for t, df in days.items()))
+    actions = landed_actions(raw)
     actions.hint("rebalance", "dt").write.mode("overwrite").partitionBy("dt").parquet(folder)
 
 
@@ -109,6 +117,35 @@ def merge_day(
     return ranked.filter(F.col("future") | (F.col("rank") <= max_actions)).select(*STATE_COLUMNS)
 
 
+def start_state(
+    spark: SparkSession,
+    raw: RawTables,
+    state_path: str,
+    day: str,
+    max_actions: int = S.DEFAULT_MAX_ACTIONS,
+    lookback_days: int = S.DEFAULT_LOOKBACK_DAYS,
+) -> None:
+    """Write the state after partition ``day`` in one pass, as if all days had been merged.
+
+    Later days are then merged one by one by ``roll_history_state``.
+    """
+    landed = landed_actions(raw).filter((F.col("dt") <= day) | (F.col("dt") == UNDATED)).select(*STATE_COLUMNS)
+    next_day = shift_day(day, 1)
+    lo, hi = _midnight(shift_day(next_day, -lookback_days)), _midnight(next_day)
+    in_window = landed.filter((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
+    kept = top_k_actions(in_window, max_actions).select(*STATE_COLUMNS)
+    future = landed.filter(F.col("timestamp") >= hi)
+    kept.unionByName(future).write.mode("overwrite").parquet(_version(state_path, day))
+
+
+def state_histories(
+    spark: SparkSession, state_path: str, day: str, customers: DataFrame, max_actions: int = S.DEFAULT_MAX_ACTIONS
+) -> DataFrame:
+    """The histories of some customers after partition ``day``, whose version must be the stored one."""
+    entries = spark.read.schema(_ARRIVAL_SCHEMA).parquet(_version(state_path, day))
+    return published_state(entries.join(customers, "customer_id", "left_semi"), day, max_actions)
+
+
 def published_state(entries: DataFrame, day: str, max_actions: int) -> DataFrame:
     """The state table after ``day``: one row per customer with its ordered history."""
     hi = F.lit(shift_day(day, 1)).cast("date").cast("timestamp_ntz")
@@ -144,7 +181,7 @@ def roll_history_state(
     if not todo:
         return None if last is None else published_state(previous, last, max_actions)
     arrivals = new_run_folder(spark, ARRIVALS)
-    stage_arrivals(raw, arrivals)
+    stage_arrivals(raw, arrivals, None if last is None else todo[0])
     staged = set(_staged_days(spark, arrivals))
     written_now: list[str] = []
     for day in todo:

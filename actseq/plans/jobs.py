@@ -23,6 +23,7 @@ from actseq.functions.sequences import padded_sequences
 from actseq.operators import actions as A
 from actseq.operators import assemble as M
 from actseq.operators import audit as Q
+from actseq.operators import carousels as B
 from actseq.operators import coverage as C
 from actseq.operators import history as H
 from actseq.operators import impressions as I
@@ -322,6 +323,17 @@ def label_order_audit(spark: SparkSession, root: str) -> DataFrame:
     return C.label_order_audit(raw.impressions, raw.orders)
 
 
+def order_attribution(spark: SparkSession, root: str) -> DataFrame:
+    raw = _raw(spark, root)
+    return B.order_attribution(raw.impressions, raw.orders)
+
+
+def carousel_order_quality(spark: SparkSession, root: str) -> DataFrame:
+    raw = _raw(spark, root)
+    actions = needed_actions(A.unify_actions(*raw.actions()), raw.impressions, L)
+    return B.carousel_order_quality(actions, raw.impressions, L)
+
+
 # ---------------------------------------------------------------------------
 # Written outputs
 

@@ -412,3 +412,47 @@ SELECT i.dt, i.customer_id, i.ranking_id, i.e.item_id AS impression_item,
 FROM (SELECT dt, ranking_id, customer_id, unnest(impressions) AS e FROM days) i
 LEFT JOIN hist h ON h.customer_id = i.customer_id AND h.dt = i.dt
 """
+
+ORDER_ATTRIBUTION_SQL = f"""
+WITH lines AS (
+  SELECT row_number() OVER () AS line, customer_id, config_id AS item_id, {ORDER_TIME_SQL} AS order_time FROM order_items
+), shown AS (
+  SELECT DISTINCT customer_id, item_id, dt, try_cast(dt AS DATE) AS day, ranking_id FROM ({SHOWN_ITEMS_SQL})
+  WHERE regexp_full_match(dt, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+), credited AS (
+  SELECT l.line, s.dt, s.day, s.ranking_id, rank() OVER (PARTITION BY l.line ORDER BY s.day DESC) AS r
+  FROM lines l JOIN shown s ON s.customer_id = l.customer_id AND s.item_id = l.item_id AND s.day <= CAST(l.order_time AS DATE)
+)
+SELECT l.customer_id, l.item_id, l.order_time, any_value(c.dt) AS shown_dt,
+       coalesce(list(c.ranking_id ORDER BY c.ranking_id) FILTER (c.ranking_id IS NOT NULL), []::VARCHAR[]) AS ranking_ids,
+       (CAST(l.order_time AS DATE) - any_value(c.day))::INTEGER AS days_to_order
+FROM lines l LEFT JOIN credited c ON c.line = l.line AND c.r = 1
+WHERE l.customer_id IS NOT NULL AND l.item_id IS NOT NULL AND l.order_time IS NOT NULL
+GROUP BY l.line, l.customer_id, l.item_id, l.order_time
+"""
+
+CAROUSEL_QUALITY_SQL = f"""
+WITH actions AS ({ACTION_LOG_SQL}),
+rankings AS (
+  SELECT row_number() OVER () AS ranking, dt, impressions FROM impression_rankings
+  WHERE len(list_filter(impressions, lambda e: coalesce(e.is_order, false))) > 0
+), shown AS (
+  SELECT ranking, dt, unnest(range(1, len(impressions) + 1)) AS place, unnest(impressions) AS e FROM rankings
+), asked AS (SELECT DISTINCT dt, e.item_id AS item_id FROM shown),
+popularity AS (
+  SELECT q.dt, q.item_id, count(*) AS n FROM asked q JOIN actions a ON a.item_id = q.item_id
+   AND a.timestamp >= CAST(CAST(q.dt AS DATE) - 365 AS TIMESTAMP) AND a.timestamp < CAST(CAST(q.dt AS DATE) AS TIMESTAMP)
+  GROUP BY ALL
+), placed AS (
+  SELECT s.ranking, s.dt, s.place, coalesce(s.e.is_order, false) AS bought,
+         row_number() OVER (PARTITION BY s.ranking ORDER BY coalesce(p.n, 0) DESC, s.place) AS popular_place,
+         row_number() OVER (PARTITION BY s.ranking ORDER BY coalesce(s.e.is_order, false) DESC, s.place) AS best_place
+  FROM shown s LEFT JOIN popularity p ON p.dt = s.dt AND p.item_id = s.e.item_id
+), quality AS (
+  SELECT ranking, dt, sum(1 / log2(place + 1)) / sum(1 / log2(best_place + 1)) AS shown_quality,
+         sum(1 / log2(popular_place + 1)) / sum(1 / log2(best_place + 1)) AS popular_quality
+  FROM placed WHERE bought GROUP BY ALL
+)
+SELECT dt, count(*) AS rankings, avg(shown_quality) AS shown_quality, avg(popular_quality) AS popular_quality
+FROM quality GROUP BY dt
+"""

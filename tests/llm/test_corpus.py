@@ -346,3 +346,20 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     assert kept.columns == docs.columns
     found = [(r.doc_id, r.text) for r in kept.collect()]
     assert len(found) == 4 and set(found) == {(1, one), (None, two), (2, three), (3, four)}
+
+
+def test_language_scores_do_not_depend_on_other_rows_and_unknown_texts_are_rejected(monkeypatch):
+    import pyarrow as pa
+
+    rng = random.Random(11)
+    texts = [_words(rng, 50, "abcdefgh" if i % 2 else "mnopqrst") for i in range(400)]
+    model = language.train(pd.Series(texts), pd.Series(["xx", "yy"] * 200))
+    rows = [*texts[:20], "", None, "ab", "deadbeef" * 40, _words(rng, 40, "uvwxyz"), "Ж" * 90, "a" * 5000]
+    alone = np.concatenate([model.judge(pa.array([t], pa.string()))[0] for t in rows])
+    for piece in (1 << 18, 1000):
+        monkeypatch.setattr(language, "PIECE", piece)
+        assert np.allclose(model.judge(pa.array(rows))[0], alone, atol=1e-6)
+        assert np.allclose(model.judge(pa.array(rows[::-1]))[0][::-1], alone, atol=1e-6)
+    chances, common = model.judge(pa.array(rows))
+    accepted = (chances.max(1) >= model.threshold) & (common >= model.common)
+    assert accepted[:20].all() and not accepted[24:26].any()

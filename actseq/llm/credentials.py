@@ -105,7 +105,7 @@ def linked_spans(text: str, strong: list[Span]) -> list[Span]:
         return []
     companions = sorted(weak(IDENTIFIER, 3) + weak(ENDPOINT, 5) + [s for s in strong if s[1] == 1])
     cuts = [m.start() for m in _SCOPE.finditer(text)]
-    secrets = sorted(values + [s for s in strong if s[1] != 1])
+    secrets = sorted(values + [s for s in strong if s[1] == 0])  # plain hexadecimal may be any checksum
 
     @cache
     def settings(scope: int) -> bool:

@@ -238,6 +238,11 @@ def test_parts_at_both_ends_of_a_settings_block_belong_together():
     assert credentials.find_spans("\n".join(["user = alice", *prose, f'key = "{value}"']))[1] == []
 
 
+def test_checksums_confirm_no_other_part():
+    text = "See https://example.org/notes for commit 0123456789abcdef0123 by jane@example.org"  # made up for the test
+    assert [credentials.KINDS[k] for _, k, _ in credentials.find_spans(text)[1]] == ["hex"]
+
+
 def test_a_long_identifier_is_not_its_own_secret():
     assert credentials.find_spans("client_id=" + "Zx9" * 8)[1] == []
 

@@ -346,9 +346,10 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     one, two, three, four = (_words(random.Random(i), 80) for i in range(4))
     rows = [(1, one, "a"), (1, one, "a"), (1, one, "b"), (2, one, "a"), (None, one, "a")]  # made up for the test
     rows += [(None, two, "a"), (None, two, "a"), (2, three, "a"), (3, four, "a")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("number", F.lit(77))
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
+    assert {r.number for r in kept.collect()} == {77}
     found = [(r.doc_id, r.text) for r in kept.collect()]
     assert len(found) == 4 and set(found) == {(1, one), (None, two), (2, three), (3, four)}
 

@@ -32,11 +32,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
 
     Of rows that share this id, and of groups without any id, the first row stays.
     """
-    rows = written(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_number")
-    groups = simhash.near_duplicates(rows.select(place.alias("place"), "text"), id_col="place")
-    others = groups.where("doc_id != component_id").select("doc_id.row_number")
-    return rows.join(others, "row_number", "left_anti").select(docs.columns)
+    numbered = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("number"))
+    rows = written(numbered, "numbered-documents")
+    place = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), "doc.doc_id", "number")
+    groups = simhash.near_duplicates(rows.select(place.alias("place"), F.col("doc.text").alias("text")), id_col="place")
+    others = groups.where("doc_id != component_id").select("doc_id.number")
+    return rows.join(others, "number", "left_anti").select("doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

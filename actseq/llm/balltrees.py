@@ -162,7 +162,8 @@ def largest_products(
         """What blocks of queries find in the shards of the array ``places``."""
         asking = F.collect_list(F.struct("query", "vec_id", "vector", "bar")).alias("asking")
         blocks = queries.groupBy("group", "width").agg(asking).withColumn("shard", F.explode(places))
-        return blocks.join(trees, ["shard", "width"]).mapInArrow(ask, f"query long, vec_id {kind}, score double")
+        # A broadcast would hold the queries once per shard.
+        return blocks.hint("shuffle_merge").join(trees, ["shard", "width"]).mapInArrow(ask, f"query long, vec_id {kind}, score double")
 
     first = written(answers(queries.withColumn("bar", F.lit(float("-inf"))), F.array(home)), "first-answers")
     bars = first.groupBy("query").agg(F.when(F.count("*") == k, F.min("score")).alias("bar"))

@@ -259,7 +259,8 @@ def best_documents(
     # Each segment meets every block of queries, in as many places as there are segments.
     places = max(1, index.count())
     grouped = grouped.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(places - 1))))
-    met = index.withColumn("place", F.pmod(F.xxhash64(number), F.lit(places)).cast("int")).join(grouped, "place")
+    met = index.withColumn("place", F.pmod(F.xxhash64(number), F.lit(places)).cast("int"))
+    met = met.join(grouped.hint("shuffle_merge"), "place")  # a broadcast would hold the queries once per place
     found = met.mapInArrow(search, f"query long, doc_id {kind}, score long")
     best = Window.partitionBy("query").orderBy(F.col("score").desc(), F.col("doc_id").asc_nulls_last())
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -27,7 +27,8 @@ from actseq.operators import carousels as B
 from actseq.operators import coverage as C
 from actseq.operators import history as H
 from actseq.operators import impressions as I
-from actseq.plans import mornings, storage
+from actseq.operators import partners as P
+from actseq.plans import mornings, purchases, storage
 from actseq.plans.training import (
     anchor_histories,
     build_compact_training_set,
@@ -334,6 +335,15 @@ def carousel_order_quality(spark: SparkSession, root: str) -> DataFrame:
     return B.carousel_order_quality(actions, raw.impressions, L)
 
 
+def product_partners(spark: SparkSession, root: str) -> DataFrame:
+    return P.product_partners(_actions(spark, root))
+
+
+def purchase_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of the items shown on the seven latest days, by a model stored below the shared folder."""
+    return purchases.train_and_score(_raw(spark, root), new_run_folder(spark, "purchase-model"), 7, K, L)
+
+
 # ---------------------------------------------------------------------------
 # Written outputs
 

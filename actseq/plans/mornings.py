@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from actseq import schemas as S
-from actseq.operators.assemble import attach_history, pad_history, training_rows
-from actseq.operators.impressions import anchor_rows, flatten_impressions
+from actseq.operators.assemble import rankings_with_history, training_rows
+from actseq.operators.impressions import anchor_rows
 from actseq.sources.raw import RawTables, shift_day
 from actseq.sources.sinks import read_by_day, replace_day
 from actseq.streaming.rolling import merged_days, roll_history_state, start_state, state_histories
@@ -43,6 +43,5 @@ def run_mornings(
         roll_history_state(spark, raw, state_path, [before], max_actions, lookback_days)
         shown = raw.impressions.filter(F.col("dt") == day)
         history = state_histories(spark, state_path, before, anchor_rows(shown).select("customer_id"), max_actions)
-        joined = attach_history(flatten_impressions(shown), pad_history(history, max_actions), ["customer_id"])
-        replace_day(training_rows(joined, max_actions), path, day)
+        replace_day(training_rows(rankings_with_history(shown, history, ["customer_id"]), max_actions), path, day)
     return read_by_day(spark, path, S.TRAINING_SCHEMA)

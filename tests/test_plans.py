@@ -6,6 +6,8 @@ import contextlib
 import io
 import os
 
+import pytest
+
 from actseq.plans import jobs
 from actseq.plans.storage import training_set_day_range
 from actseq.plans.training import build_training_set
@@ -33,6 +35,27 @@ def test_training_set_plan(spark):
     assert cart_schemas and all("simple_id" not in line for line in cart_schemas)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.training_set,
+        jobs.training_set_salted,
+        jobs.training_set_snapshot,
+        jobs.training_set_coded,
+        jobs.training_set_compact,
+        jobs.sparse_sequences_roundtrip,
+        jobs.delta_history_roundtrip,
+        jobs.attach_history,
+    ],
+)
+def test_items_become_rows_after_the_last_shuffle(spark, job):
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        job(spark, SMALL).explain()
+    above = plan.getvalue().split("Exchange")[0]
+    assert "Generate explode(impressions" in above and "Sort" not in above
+
+
 def test_day_range_pushes_day_filters(spark):
     df = training_set_day_range(spark, SMALL, "2025-11-01", "2025-11-30")
     plan = _plan(df)

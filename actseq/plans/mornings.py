@@ -42,6 +42,6 @@ def run_mornings(
             continue
         roll_history_state(spark, raw, state_path, [before], max_actions, lookback_days)
         shown = raw.impressions.filter(F.col("dt") == day)
-        history = state_histories(spark, state_path, before, anchor_rows(shown).select("customer_id"), max_actions)
+        history = state_histories(spark, state_path, before, anchor_rows(shown).select("customer_id"), max_actions, lookback_days)
         replace_day(training_rows(rankings_with_history(shown, history, ["customer_id"]), max_actions), path, day)
     return read_by_day(spark, path, S.TRAINING_SCHEMA)

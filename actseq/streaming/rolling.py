@@ -2,11 +2,15 @@
 
 The state keeps, per customer, the K newest valid actions of the window
 ``[E+1-L, E+1)`` after partition day E, plus any actions dated after that
-window (clock glitches) that later days will need. Every merge unions the
-previous state with the new day's valid rows, expires what fell out of the
-lookback, keeps the top K per customer and writes a new state version. A
-version folder that finished writing (it carries ``_SUCCESS``) is the record
-that its day was merged, so a restart resumes after the last one.
+window (clock glitches) that later days will need. It is stored as a full
+version and the changes of the days since, so that a day costs as much as the
+rows that it brings, not as much as the whole state. Once the changes have grown
+as large as the full version, the next merge unions both with the new day's valid
+rows, expires what fell out of the lookback, keeps the top K per customer and
+writes a new full version. Readers apply the same rules to what is stored, so
+they see the exact state of every day. A folder that finished writing (it carries
+``_SUCCESS``) is the record that its day was merged, so a restart resumes after
+the last one.
 
 Truncating to K is safe: an action dropped for being older than K kept ones
 can only come back into play once those expire, and by then it has expired
@@ -23,12 +27,13 @@ from actseq import schemas as S
 from actseq.functions.sequences import recency_order
 from actseq.functions.time import parse_day
 from actseq.operators.actions import is_valid_action, tag_action_types
-from actseq.operators.history import collect_history, newest_actions, top_k_actions
+from actseq.operators.history import collect_history, history_window, newest_actions, top_k_actions
 from actseq.session import new_run_folder
 from actseq.sources.raw import RawTables, is_day, shift_day
 
 STATE_COLUMNS = ["customer_id", "timestamp", "action_type", "item_id"]
 VERSIONS = "versions"
+CHANGES = "changes"
 ARRIVALS = "arrivals"
 _ARRIVAL_SCHEMA = T.StructType(
     [f for f in S.ACTION_LOG_SCHEMA.fields if f.name in STATE_COLUMNS]
@@ -41,23 +46,43 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def merged_days(spark: SparkSession, state_path: str) -> list[str]:
-    """Days whose state version finished writing, oldest first."""
-    root, fs = _fs(spark, f"{state_path.rstrip('/')}/{VERSIONS}")
+def _finished_days(spark: SparkSession, state_path: str, kind: str) -> set[str]:
+    root, fs = _fs(spark, f"{state_path.rstrip('/')}/{kind}")
     if not fs.exists(root):
-        return []
-    days = []
+        return set()
+    days = set()
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if name.startswith("day=") and fs.exists(
             spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
         ):
-            days.append(name[len("day=") :])
-    return sorted(days)
+            days.add(name[len("day=") :])
+    return days
+
+
+def merged_days(spark: SparkSession, state_path: str) -> list[str]:
+    """Days whose merge finished writing, oldest first."""
+    return sorted(_finished_days(spark, state_path, VERSIONS) | _finished_days(spark, state_path, CHANGES))
+
+
+def _version(state_path: str, day: str, kind: str = VERSIONS) -> str:
+    return f"{state_path.rstrip('/')}/{kind}/day={day}"
+
+
+def _state_folders(spark: SparkSession, state_path: str, day: str) -> list[str]:
+    """What holds the state after ``day``: the latest full version, then the changes since."""
+    full = max(d for d in _finished_days(spark, state_path, VERSIONS) if d <= day)
+    changed = sorted(d for d in _finished_days(spark, state_path, CHANGES) if full < d <= day)
+    return [_version(state_path, full), *(_version(state_path, d, CHANGES) for d in changed)]
 
 
-def _version(state_path: str, day: str) -> str:
-    return f"{state_path.rstrip('/')}/{VERSIONS}/day={day}"
+def _entries(spark: SparkSession, folders: list[str]) -> DataFrame:
+    return spark.read.schema(_ARRIVAL_SCHEMA).parquet(*folders)
+
+
+def _stored_bytes(spark: SparkSession, folder: str) -> int:
+    path, fs = _fs(spark, folder)
+    return fs.getContentSummary(path).getLength()
 
 
 UNDATED = "undated"
@@ -103,18 +128,20 @@ def merge_day(
 
     One shuffle by customer: the previous entries and the day's arrivals are
     ranked together, expired entries are dropped, the K newest in the window
-    are kept, and future-dated entries wait for their day. A customer has at most
-    K entries in the state and one day's arrivals, so one window ranks them.
+    are kept, and future-dated entries wait for their day, the K newest of each
+    date. Rows beyond K are mostly dropped before the shuffle. Without ``previous``,
+    the result is what the day adds to a state.
     """
     cand = new_actions.select(*STATE_COLUMNS)
     if previous is not None:
         cand = previous.select(*STATE_COLUMNS).unionByName(cand)
     next_day = shift_day(day, 1)
     lo, hi = _midnight(shift_day(next_day, -lookback_days)), _midnight(next_day)
-    cand = cand.filter(F.col("timestamp") >= lo).withColumn("future", F.col("timestamp") >= hi)
-    newest = Window.partitionBy("customer_id", "future").orderBy(*recency_order())
+    cand = cand.filter(F.col("timestamp") >= lo)
+    cand = cand.withColumn("waits_for", F.when(F.col("timestamp") >= hi, F.to_date("timestamp")))
+    newest = Window.partitionBy("customer_id", "waits_for").orderBy(*recency_order())
     ranked = cand.withColumn("rank", F.row_number().over(newest))
-    return ranked.filter(F.col("future") | (F.col("rank") <= max_actions)).select(*STATE_COLUMNS)
+    return ranked.filter(F.col("rank") <= max_actions).select(*STATE_COLUMNS)
 
 
 def start_state(
@@ -139,18 +166,23 @@ def start_state(
 
 
 def state_histories(
-    spark: SparkSession, state_path: str, day: str, customers: DataFrame, max_actions: int = S.DEFAULT_MAX_ACTIONS
+    spark: SparkSession,
+    state_path: str,
+    day: str,
+    customers: DataFrame,
+    max_actions: int = S.DEFAULT_MAX_ACTIONS,
+    lookback_days: int = S.DEFAULT_LOOKBACK_DAYS,
 ) -> DataFrame:
-    """The histories of some customers after partition ``day``, whose version must be the stored one."""
-    entries = spark.read.schema(_ARRIVAL_SCHEMA).parquet(_version(state_path, day))
-    return published_state(entries.join(customers, "customer_id", "left_semi"), day, max_actions)
+    """The histories of some customers after partition ``day``, the last that was merged."""
+    entries = _entries(spark, _state_folders(spark, state_path, day))
+    return published_state(entries.join(customers, "customer_id", "left_semi"), day, max_actions, lookback_days)
 
 
-def published_state(entries: DataFrame, day: str, max_actions: int) -> DataFrame:
+def published_state(
+    entries: DataFrame, day: str, max_actions: int, lookback_days: int = S.DEFAULT_LOOKBACK_DAYS
+) -> DataFrame:
     """The state table after ``day``: one row per customer with its ordered history."""
-    hi = F.lit(shift_day(day, 1)).cast("date").cast("timestamp_ntz")
-    current = entries.filter(F.col("timestamp") < hi)
-    return collect_history(newest_actions(current, max_actions))
+    return collect_history(newest_actions(history_window(entries, shift_day(day, 1), lookback_days), max_actions))
 
 
 def roll_history_state(
@@ -166,8 +198,7 @@ def roll_history_state(
     Valid actions are first staged by arrival day in a scratch folder of this
     run, removed at the end. Days up to the last merged one are skipped, so a
     restarted run resumes where the last one stopped. Each merged
-    day is one write job that reads the previous version, which also
-    cuts the lineage. Actions whose partition day is no date join the first day
+    day is one write job. Actions whose partition day is no date join the first day
     that is merged; texts in ``days`` that are no date name no day of their own.
     Returns the published state after the last merged day, or ``None`` when
     nothing was merged yet.
@@ -175,11 +206,11 @@ def roll_history_state(
     done = merged_days(spark, state_path)
     last = done[-1] if done else None
     todo = [d for d in sorted(filter(is_day, set(days))) if last is None or d > last]
-    previous = None
-    if last is not None:
-        previous = spark.read.schema(_ARRIVAL_SCHEMA).parquet(_version(state_path, last))
+    folders = [] if last is None else _state_folders(spark, state_path, last)
     if not todo:
-        return None if last is None else published_state(previous, last, max_actions)
+        return None if last is None else published_state(_entries(spark, folders), last, max_actions, lookback_days)
+    full_bytes, *changed = [_stored_bytes(spark, folder) for folder in folders] or [0]
+    changed_bytes = sum(changed)
     arrivals = new_run_folder(spark, ARRIVALS)
     stage_arrivals(raw, arrivals, None if last is None else todo[0])
     staged = set(_staged_days(spark, arrivals))
@@ -190,21 +221,25 @@ def roll_history_state(
             if day in staged
             else spark.createDataFrame([], _ARRIVAL_SCHEMA)
         )
-        if previous is None and UNDATED in staged:
+        if not folders and UNDATED in staged:
             new = new.unionByName(_arrivals(spark, arrivals, UNDATED))
-        entries = merge_day(previous, new, day, max_actions, lookback_days)
-        entries.write.mode("overwrite").parquet(_version(state_path, day))
-        if written_now:
-            path, fs = _fs(spark, _version(state_path, written_now[-1]))
-            fs.delete(path, True)
-        written_now.append(day)
-        previous = spark.read.schema(_ARRIVAL_SCHEMA).parquet(_version(state_path, day))
-        last = day
+        renews = changed_bytes >= full_bytes
+        previous = _entries(spark, folders) if renews and folders else None
+        folder = _version(state_path, day, VERSIONS if renews else CHANGES)
+        merge_day(previous, new, day, max_actions, lookback_days).write.mode("overwrite").parquet(folder)
+        if renews:
+            for old in written_now:
+                path, fs = _fs(spark, old)
+                fs.delete(path, True)
+            folders, written_now = [], []
+            full_bytes, changed_bytes = _stored_bytes(spark, folder), 0
+        else:
+            changed_bytes += _stored_bytes(spark, folder)
+        folders.append(folder)
+        written_now.append(folder)
     path, fs = _fs(spark, arrivals)
     fs.delete(path, True)
-    if last is None:
-        return None
-    return published_state(previous, last, max_actions)
+    return published_state(_entries(spark, folders), todo[-1], max_actions, lookback_days)
 
 
 def _staged_days(spark: SparkSession, folder: str) -> list[str]:

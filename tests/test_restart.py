@@ -105,6 +105,19 @@ def test_rolling_state_resumes_and_equals_snapshot(spark):
     assert rows_of(final) == rows_of(expected)
 
 
+def test_rolling_state_stores_only_what_a_day_adds(spark):
+    # Made-up clicks: a year of one customer lands at once, then a few rows a day.
+    clicks = [("2023-01-01", 1, item, ts("2023-01-01 10:00:00")) for item in range(3000)]
+    clicks += [(f"2023-01-0{day}", 2, day, ts(f"2023-01-0{day} 09:00:00")) for day in range(2, 6)]
+    raw = raw_tables(spark, clicks=clicks)
+    state, days = new_run_folder(spark, "test-rolling-size"), sorted({c[0] for c in clicks})
+    final = rolling.roll_history_state(spark, raw, state, days, 2000, 365)
+    assert rows_of(final) == rows_of(recent_history(unify_actions(*raw.actions()), "2023-01-06", 2000, 365))
+    assert rolling.merged_days(spark, state) == days
+    newest = spark.read.parquet(f"{state}/{rolling.CHANGES}/day={days[-1]}")
+    assert newest.count() == 1
+
+
 def test_streaming_training_set_restart_adds_nothing(spark):
     raw = RawTables.load(spark, SMALL)
     run = new_run_folder(spark, "test-stream")

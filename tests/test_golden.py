@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from actseq import schemas as S
 from actseq.operators.actions import invalid_action_report, unify_actions
 from actseq.operators.assemble import from_compact, to_compact
+from actseq.operators.audit import training_set_validation
 from actseq.operators.history import (
     point_in_time_history,
     recent_history,
@@ -361,3 +362,21 @@ def test_typed_source_report_counts_failed_values(spark):
         {S.CLICKS: clicks, S.ORDERS: orders}
     ).collect()}
     assert report == {S.CLICKS: (3, 2), S.ORDERS: (2, 1)}
+
+
+def test_validation_counts_broken_rows(spark):
+    # Deliberately broken training rows, made up for this test, after two sound ones.
+    rows = [
+        (0, [5, 6, 0], [1, 2, 0]),
+        (1, [5, 6, 7], [1, 2, 3]),
+        (0, [5, 0, 6], [1, 0, 2]),
+        (0, [5, 9, 0], [1, 0, 0]),
+        (2, [1, 2, 0], [7, -1, 0]),
+        (0, [1, 2, 0], [1, None, 0]),
+        (0, [1], [1]),
+        (0, None, None),
+    ]
+    training = spark.createDataFrame(rows, "is_order int, action_items array<bigint>, action_types array<int>")
+    shown = spark.createDataFrame([([(1, True)],)], "impressions array<struct<item_id: bigint, is_order: boolean>>")
+    found = {r["check"]: r.violations for r in training_set_validation(training, shown, 3).collect()}
+    assert found == {"length": 2, "pad_suffix": 1, "pad_item": 1, "type_domain": 3, "label_domain": 1, "row_count": 7}

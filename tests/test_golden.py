@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from actseq import schemas as S
+from actseq.operators import audit
 from actseq.operators.actions import invalid_action_report, unify_actions
 from actseq.operators.assemble import from_compact, to_compact
 from actseq.operators.audit import training_set_validation
@@ -380,3 +381,11 @@ def test_validation_counts_broken_rows(spark):
     shown = spark.createDataFrame([([(1, True)],)], "impressions array<struct<item_id: bigint, is_order: boolean>>")
     found = {r["check"]: r.violations for r in training_set_validation(training, shown, 3).collect()}
     assert found == {"length": 2, "pad_suffix": 1, "pad_item": 1, "type_domain": 3, "label_domain": 1, "row_count": 7}
+
+
+def test_repeated_rows_are_counted_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(audit, "ROWS_TO_COMPARE", 2)
+    rows = [(1, [1, None]), (1, [1, None]), (None, [1]), (None, [1]), (None, None), (1, None), (2, [1])]
+    table = spark.createDataFrame(rows, "id int, items array<int>")
+    report = audit.duplicate_row_report({"made_up": table, "empty": table.limit(0)})
+    assert rows_of(report) == [("empty", 0, 0, 0), ("made_up", 7, 5, 2)]

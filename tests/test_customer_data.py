@@ -14,6 +14,7 @@ from helpers import raw_tables, rows_of
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from actseq.operators import partners
 from actseq.operators.partners import product_partners
 from actseq.plans import erasure, purchases
 from actseq.sources.sinks import write_by_day
@@ -88,6 +89,18 @@ def test_partners_equal_brute_force_however_customers_are_handled(spark, wide_pa
     assert product_partners(df.limit(0)).isEmpty()
 
 
+def test_pairs_of_the_widest_customer_are_never_formed(spark, monkeypatch):
+    def stops(*args):
+        raise AssertionError("no pair of blocks is needed for one wide customer")
+
+    monkeypatch.setattr(partners, "_best_in_cells", stops)
+    touched = [(1, item) for item in range(5000)] + [(2, 4000), (2, 4999), (3, 4999), (3, 9000)]
+    df = spark.createDataFrame(touched, "customer_id bigint, item_id bigint").withColumn("timestamp", F.lit("2025-01-01").cast("timestamp_ntz"))
+    found = rows_of(product_partners(df, 2, wide_pairs=1000).where("item_id in (0, 4000, 4999, 9000)"))
+    want = [(0, 1, 1, 1), (0, 2, 2, 1), (4000, 1, 4999, 2), (4000, 2, 0, 1), (4999, 1, 4000, 2), (4999, 2, 0, 1), (9000, 1, 4999, 1)]
+    assert found == want
+
+
 def _shop(spark, days, flip=False):
     """Customers click items, and buy exactly the shown items that they clicked before."""
     draw = random.Random(5)

@@ -35,13 +35,6 @@ def attach_history(items: DataFrame, history: DataFrame, on: list[str]) -> DataF
     return items.join(history.hint("shuffle_merge"), on=on, how="left")
 
 
-def pad_history(history: DataFrame, max_actions: int = DEFAULT_MAX_ACTIONS) -> DataFrame:
-    """Replace ``recent_actions`` by its two aligned arrays, zero-padded to ``max_actions``."""
-    items, types = padded_sequences(F.col("recent_actions"), max_actions)
-    keys = [c for c in history.columns if c != "recent_actions"]
-    return history.select(*keys, items.alias("action_items"), types.alias("action_types"))
-
-
 def rankings_with_history(impressions: DataFrame, history: DataFrame, on: list[str]) -> DataFrame:
     """Rankings that show something, each with its unpadded history, dealt to tasks by day.
 
@@ -56,7 +49,7 @@ def rankings_with_history(impressions: DataFrame, history: DataFrame, on: list[s
     return attach_history(shown, history, on).repartition(tasks, "dt", part)
 
 
-def _shown_items(rankings: DataFrame, *columns: str) -> DataFrame:
+def shown_items(rankings: DataFrame, *columns: str) -> DataFrame:
     """One row per shown item, with ``columns`` of its ranking copied."""
     rows = rankings.select("dt", "customer_id", "ranking_id", *columns, F.explode("impressions").alias("shown"))
     return rows.select("*", F.col("shown.item_id").alias("item_id"), F.col("shown.is_order").alias("is_order"))
@@ -83,7 +76,7 @@ def training_rows(
         items, types = F.when(known, items), F.when(known, types)
     padded = rankings.withColumns({"action_items": items, "action_types": types})
     label = F.col("is_order")
-    return _shown_items(padded, "action_items", "action_types").select(
+    return shown_items(padded, "action_items", "action_types").select(
         "dt",
         "customer_id",
         "ranking_id",
@@ -96,7 +89,7 @@ def training_rows(
 
 def items_with_history(rankings: DataFrame) -> DataFrame:
     """Turn ``rankings_with_history`` into shown items with unpadded histories."""
-    return _shown_items(rankings, "recent_actions").select(
+    return shown_items(rankings, "recent_actions").select(
         "dt", "ranking_id", "customer_id", "item_id", "is_order", "recent_actions"
     )
 

@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from actseq import schemas as S
-from actseq.operators.assemble import attach_history, encode_label
-from actseq.operators.impressions import flatten_impressions
+from actseq.operators.assemble import encode_label, rankings_with_history, shown_items
 from actseq.plans.training import anchor_histories
 from actseq.sources.raw import RawTables
 
@@ -44,15 +43,17 @@ def purchase_features(
 
     Histories are used as they are, without padding. Without a history or an item, steps are 0.
     """
-    shown = attach_history(flatten_impressions(raw.impressions), anchor_histories(raw, max_actions, lookback_days), ["customer_id", "dt"])
+    rankings = rankings_with_history(raw.impressions, anchor_histories(raw, max_actions, lookback_days), ["customer_id", "dt"])
     history, item = F.col("recent_actions"), F.col("item_id")
 
-    def last(action_type: int) -> Column:
-        entry = F.struct(item.alias("item_id"), F.lit(action_type).cast("int").alias("action_type"))
-        return F.when(item.isNotNull(), F.array_position(history, entry))
+    def items_of(action_type: int) -> Column:
+        return F.transform(history, lambda entry: F.when(entry["action_type"] == action_type, entry["item_id"]))
 
-    numbers = [last(code) for code in S.ACTION_TYPES.values()]
-    numbers += [F.size(history) - F.size(F.array_remove(history["item_id"], item)), F.size(history)]
+    # Made once per ranking, so that each shown item is looked up in plain arrays of ids.
+    by_type = {f"items_{name}": items_of(code) for name, code in S.ACTION_TYPES.items()}
+    shown = shown_items(rankings.withColumns({**by_type, "items": history["item_id"]}), *by_type, "items")
+    numbers = [F.array_position(name, item) for name in by_type]
+    numbers += [F.size("items") - F.size(F.array_remove("items", item)), F.size("items")]
     return shown.select(
         "dt", "customer_id", "ranking_id", item.alias("impression_item"), encode_label(F.col("is_order")).alias("is_order"),
         *(_step(number).alias(step) for step, number in zip(STEPS, numbers, strict=True)),
@@ -60,13 +61,18 @@ def purchase_features(
 
 
 def fit_purchase_model(features: DataFrame) -> PipelineModel:
-    """A logistic regression over the steps, fitted to all rows of ``features``."""
-    counts = features.groupBy(*STEPS, "is_order").agg(F.count(F.lit(1)).cast("double").alias("rows"))
+    """A logistic regression over the steps, fitted to all rows of ``features``.
+
+    Fitting reads the counts several times, so they are kept until it is done.
+    """
+    counts = features.groupBy(*STEPS, "is_order").agg(F.count(F.lit(1)).cast("double").alias("rows")).persist()
     marks = [f"{step}_marks" for step in STEPS]
     encoder = OneHotEncoder(inputCols=STEPS, outputCols=marks, handleInvalid="keep")
     regularization = PRIOR / (counts.agg(F.sum("rows")).first()[0] or 1)
     regression = LogisticRegression(labelCol="is_order", weightCol="rows", regParam=regularization, standardization=False)
-    return Pipeline(stages=[encoder, VectorAssembler(inputCols=marks, outputCol="features"), regression]).fit(counts)
+    model = Pipeline(stages=[encoder, VectorAssembler(inputCols=marks, outputCol="features"), regression]).fit(counts)
+    counts.unpersist()
+    return model
 
 
 def score_purchases(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -129,6 +129,18 @@ def test_purchase_model_finds_bought_items_of_later_days(spark, tmp_path):
          .where("dt > '2025-02-03'").select(*keys, F.round("score", 9)).collect()), key=repr)
 
 
+def test_purchase_model_reads_its_rows_once(spark):
+    features, seen = purchases.purchase_features(_shop(spark, 2)), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    purchases.fit_purchase_model(features.mapInPandas(count, features.schema))
+    assert seen.value == features.count()
+
+
 def test_purchase_model_needs_an_earlier_day(spark, tmp_path):
     path = str(tmp_path / "model")
     assert purchases.train_and_score(_shop(spark, 2), path, held_out_days=2).isEmpty()

@@ -15,8 +15,8 @@ from actseq import schemas as S
 from actseq.operators.actions import invalid_action_report, unify_actions
 from actseq.operators.history import busy_customers, newest_actions, recent_history, top_k_actions
 from actseq.plans import storage
-from actseq.plans.refresh import refresh_late_days
-from actseq.plans.training import build_training_set
+from actseq.plans.refresh import changed_rows, refresh_late_days
+from actseq.plans.training import anchor_histories, build_training_set
 from actseq.session import new_run_folder
 from actseq.sources.daily import read_by_raw_day, store_by_day
 from actseq.sources.raw import RawTables, shift_day
@@ -81,6 +81,17 @@ def test_refresh_writes_only_days_that_late_actions_change(spark):
     assert refresh_late_days(spark, raw, path, 2, 4).where("changed_rows > 0").count() == 0
 
 
+def test_refresh_counts_stored_rows_before_any_shuffle(spark):
+    impressions, on_time, _ = _late_shop()
+    raw, path = raw_tables(spark, impressions, on_time), new_run_folder(spark, "test-late-plan")
+    stored = storage.write_training_set(spark, raw, path, 50, 4)
+    changed = changed_rows(stored, anchor_histories(raw, 50, 4), 50)
+    plan = changed._jdf.queryExecution().sparkPlan().toString() + changed._jdf.queryExecution().executedPlan().toString()
+    above_scan = plan[: plan.index("FileScan parquet", plan.index("AdaptiveSparkPlan"))]
+    assert above_scan.rindex("partial_count(1)") > above_scan.rindex("Exchange hashpartitioning")
+    assert changed.isEmpty()
+
+
 def test_rolling_state_holds_actions_of_odd_partition_days(spark):
     orders = [
         ("2023-01-01", 1, 11, 1, "2023-01-01 10:00:00"),

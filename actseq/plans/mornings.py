@@ -15,7 +15,7 @@ from actseq import schemas as S
 from actseq.operators.assemble import rankings_with_history, training_rows
 from actseq.operators.impressions import anchor_rows
 from actseq.sources.raw import RawTables, shift_day
-from actseq.sources.sinks import read_by_day, replace_day
+from actseq.sources.sinks import read_by_day, replace_training_day
 from actseq.streaming.rolling import merged_days, roll_history_state, start_state, state_histories
 
 
@@ -43,5 +43,6 @@ def run_mornings(
         roll_history_state(spark, raw, state_path, [before], max_actions, lookback_days)
         shown = raw.impressions.filter(F.col("dt") == day)
         history = state_histories(spark, state_path, before, anchor_rows(shown).select("customer_id"), max_actions, lookback_days)
-        replace_day(training_rows(rankings_with_history(shown, history, ["customer_id"]), max_actions), path, day)
+        rows = training_rows(rankings_with_history(shown, history, ["customer_id"]), max_actions)
+        replace_training_day(rows, path, day)
     return read_by_day(spark, path, S.TRAINING_SCHEMA)

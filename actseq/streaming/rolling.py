@@ -94,17 +94,19 @@ def landed_actions(raw: RawTables) -> DataFrame:
     return actions.select(*STATE_COLUMNS, F.coalesce(parse_day("raw_day"), F.lit(UNDATED)).alias("dt"))
 
 
-def stage_arrivals(raw: RawTables, folder: str, first_day: str | None = None) -> None:
+def stage_arrivals(raw: RawTables, folder: str, span: tuple[str, str] | None = None) -> None:
     """Write the valid actions of ``raw`` once, one folder per raw partition day.
 
     This is the layout a daily feed arrives in; each merge then reads exactly
     one day's folder instead of scanning the raw tables again. Partitions whose
-    day is no date share a folder of their own. With ``first_day``, earlier
-    partitions aren't read.
+    day is no date share a folder of their own. With a ``span``, only partitions from
+    its first to its last day are staged.
     """
-    if first_day is not None:
-        days = {S.CLICKS: raw.clicks, S.CARTS: raw.carts, S.ORDERS: raw.orders}
-        raw = RawTables(raw.impressions, *(df.filter(F.col(S.PARTITION_DAY[t]) >= first_day) for t, df in days.items()))
+    if span is not None:
+        first, after = span[0], shift_day(span[1], 1)
+        tables = {S.CLICKS: raw.clicks, S.CARTS: raw.carts, S.ORDERS: raw.orders}
+        days = {table: F.col(S.PARTITION_DAY[table]) for table in tables}
+        raw = RawTables(raw.impressions, *(df.filter((days[t] >= first) & (days[t] < after)) for t, df in tables.items()))
     actions = landed_actions(raw)
     actions.hint("rebalance", "dt").write.mode("overwrite").partitionBy("dt").parquet(folder)
 
@@ -212,7 +214,7 @@ def roll_history_state(
     full_bytes, *changed = [_stored_bytes(spark, folder) for folder in folders] or [0]
     changed_bytes = sum(changed)
     arrivals = new_run_folder(spark, ARRIVALS)
-    stage_arrivals(raw, arrivals, None if last is None else todo[0])
+    stage_arrivals(raw, arrivals, None if last is None else (todo[0], todo[-1]))
     staged = set(_staged_days(spark, arrivals))
     written_now: list[str] = []
     for day in todo:

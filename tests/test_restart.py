@@ -14,6 +14,7 @@ from actseq.operators.actions import invalid_action_report, unify_actions
 from actseq.operators.audit import stage_volume_audit
 from actseq.operators.history import recent_history
 from actseq.plans import storage
+from actseq.plans.mornings import run_mornings
 from actseq.plans.training import build_training_set
 from actseq.session import new_run_folder
 from actseq.sources.raw import RawTables, shift_day
@@ -118,6 +119,28 @@ def test_rolling_state_stores_only_what_a_day_adds(spark):
     assert newest.count() == 1
 
 
+def test_morning_runs_stage_and_store_no_more_than_their_days(spark, monkeypatch):
+    clicks = [(f"2023-01-0{d}", 1, d, ts(f"2023-01-0{d} 10:00:00")) for d in range(1, 9)]
+    raw = raw_tables(spark, [("2023-01-04", "a", 1, [(7, True)]), ("2023-01-05", "b", 1, [(7, False)])], clicks)
+    staged, stage = [], rolling.stage_arrivals
+
+    def noted(raw, folder, *args):
+        stage(raw, folder, *args)
+        staged.append(sorted(os.path.basename(f) for f in glob.glob(f"{folder}/dt=*")))
+
+    monkeypatch.setattr(rolling, "stage_arrivals", noted)
+    run = new_run_folder(spark, "test-mornings")
+    rolling.start_state(spark, raw, f"{run}/state", "2023-01-02", 3, 30)
+    days = ["2023-01-04", "2023-01-05", "2023-01-06"]
+    rows = run_mornings(spark, raw, f"{run}/state", f"{run}/rows", days, 3, 30)
+    assert rows_of(rows, "dt", "action_items") == [("2023-01-04", (3, 2, 1)), ("2023-01-05", (4, 3, 2))]
+    assert staged == [["dt=2023-01-03"], ["dt=2023-01-04"], ["dt=2023-01-05"]]
+    # Padded sequences are stored as plain repeated values, without a group per element.
+    for file in glob.glob(f"{run}/rows/dt=*/*.parquet"):
+        paths = {pq.ParquetFile(file).schema.column(i).path for i in range(6)}
+        assert {"action_items.array", "action_types.array"} <= paths
+
+
 def test_streaming_training_set_restart_adds_nothing(spark):
     raw = RawTables.load(spark, SMALL)
     run = new_run_folder(spark, "test-stream")

@@ -56,6 +56,14 @@ def test_items_become_rows_after_the_last_shuffle(spark, job):
     assert "Generate explode(impressions" in above and "Sort" not in above
 
 
+def test_compact_rows_split_histories_before_items_become_rows(spark):
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        jobs.training_set_compact(spark, SMALL).explain()
+    above, below = plan.getvalue().split("Generate explode(impressions")
+    assert "recent_actions" not in above and "recent_actions" in below
+
+
 def test_day_range_pushes_day_filters(spark):
     df = training_set_day_range(spark, SMALL, "2025-11-01", "2025-11-30")
     plan = _plan(df)
